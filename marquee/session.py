@@ -46,3 +46,27 @@ def checkpoint_dir(spark: SparkSession) -> str:
             "checkpoint folder")
     spark.sparkContext.setCheckpointDir(folder)
     return folder
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make the marquee package importable in Python workers (as --py-files does).
+
+    Jobs with Arrow-batched Python steps call this once per session; the
+    package is zipped and registered with ``SparkContext.addPyFile``.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    if spark.conf.get("spark.marquee.shipped", "false") == "true":
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="marquee-pyfiles-"), "marquee.zip")
+    with zipfile.ZipFile(target, "w") as archive:
+        for root, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(root, name)
+                    archive.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(target)
+    spark.conf.set("spark.marquee.shipped", "true")

@@ -31,6 +31,8 @@ CSV_OPTIONS = {
     "nullValue": "\u0001",
     "encoding": "UTF-8",
     "enforceSchema": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
@@ -53,6 +55,7 @@ def write_csv_export(df: DataFrame, path: str) -> None:
     (df.write.mode("overwrite")
      .option("header", "true").option("quote", '"').option("escape", '"')
      .option("nullValue", "").option("emptyValue", '""')
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .csv(path))
 
 
