@@ -402,3 +402,19 @@ SELECT k.movie_id, k.changed_at AS valid_from,
        v.vote_count, v.vote_average, k.change_id
 FROM k JOIN valid v ON v.change_id = k.change_id
 """
+
+SIMILAR_MOVIES_BY_KEYWORDS_SQL = f"""
+WITH k AS (
+  SELECT DISTINCT movie_id, CAST(e.id AS INTEGER) AS kw
+  FROM (SELECT movie_id, unnest(from_json(keywords_raw, '[{{"id":"VARCHAR"}}]')) AS e
+        FROM movies WHERE keywords_raw IS NOT NULL)
+  WHERE e.id IS NOT NULL
+),
+sz AS (SELECT movie_id, count(*) AS n FROM k GROUP BY 1),
+sh AS (SELECT a.movie_id AS movie_id_a, b.movie_id AS movie_id_b, count(*) AS shared
+       FROM k a JOIN k b ON a.kw = b.kw AND a.movie_id < b.movie_id GROUP BY 1, 2)
+SELECT movie_id_a, movie_id_b, CAST(shared AS INTEGER) AS shared,
+       {rdiv('shared', 'sa.n + sb.n - shared', 4, 5)} AS jaccard
+FROM sh JOIN sz sa ON sa.movie_id = movie_id_a JOIN sz sb ON sb.movie_id = movie_id_b
+WHERE 2 * shared >= sa.n + sb.n - shared
+"""

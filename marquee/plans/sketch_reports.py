@@ -14,7 +14,9 @@ from marquee.operators.joins import lookup_join
 from marquee.operators.people import cast_rows
 from marquee.operators.sketches import heavy_hitters
 from marquee.plans.catalog import Catalog
-from marquee.schemas import CAST_ELEMENT
+from marquee.functions.decimals import rounded_ratio
+from marquee.operators.similarity import similar_pairs
+from marquee.schemas import CAST_ELEMENT, KEYWORD_ELEMENT
 from marquee.session import ship_package
 from marquee.sources.tables import read_table
 
@@ -78,3 +80,24 @@ def title_duplicates(spark: SparkSession, folder: str) -> DataFrame:
              F.array_sort(F.collect_set("movie_id")).alias("movie_ids"))
         .where(F.col("films") >= 2)
     )
+
+
+def similar_movies_by_keywords(spark: SparkSession, folder: str, threshold: float = 0.5) -> DataFrame:
+    """Pairs of distinct films whose keyword-id sets have Jaccard index >= ``threshold``.
+
+    A film's set is the distinct keyword ids of its list (numbers or numeric
+    strings); copies of a film row form one film; empty lists are left out.
+    """
+    movies = read_table(spark, folder, "movies")
+    ids = F.transform(parse_list("keywords_raw", KEYWORD_ELEMENT, "keywords_raw"),
+                      lambda e: e["id"].cast("int"))
+    sets = (
+        movies.select("movie_id", F.explode(ids).alias("kw")).where(F.col("kw").isNotNull())
+        .distinct()
+        .groupBy("movie_id").agg(F.array_sort(F.collect_list("kw")).alias("keywords"))
+    )
+    pairs = similar_pairs(sets, "movie_id", "keywords", threshold)
+    return pairs.select(
+        F.col("id_a").alias("movie_id_a"), F.col("id_b").alias("movie_id_b"),
+        F.col("shared").cast("int").alias("shared"),
+        rounded_ratio(F.col("shared"), F.col("union"), 4, 5).alias("jaccard"))

@@ -9,10 +9,11 @@ from __future__ import annotations
 import pytest
 
 from marquee.plans import (advanced, business, change_feed, exploratory, genre_reports, people,
-                           prepare, quality, report_sql)
+                           prepare, quality, report_sql, sketch_reports)
 from marquee.testing import duckdb_rows, same_rows, spark_rows
 
-MODULES = [prepare, quality, exploratory, advanced, business, people, genre_reports, change_feed]
+MODULES = [prepare, quality, exploratory, advanced, business, people, genre_reports, change_feed,
+           sketch_reports]
 
 
 def _job(name):
