@@ -50,14 +50,17 @@ def distinct_events(changes: DataFrame) -> DataFrame:
 
 
 def split_events(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(valid events, quarantine rows) from a feed already reduced to one row per change_id.
+    """(valid events, quarantine rows) of a feed.
 
-    The quarantine has one row per invalid change_id and broken rule.
+    Valid events keep redelivered copies: every merge below is idempotent
+    under repeats, so the whole feed is never shuffled just to drop them.
+    The quarantine -- a small subset -- is reduced to one row per invalid
+    change_id and broken rule.
     """
     checked = changes.withColumn("_broken", broken_rules(changes))
     valid = checked.where(F.size("_broken") == 0).drop("_broken")
     quarantine = checked.where(F.size("_broken") > 0).select(
-        "change_id", "movie_id", F.explode("_broken").alias("reason"))
+        "change_id", "movie_id", F.explode("_broken").alias("reason")).distinct()
     return valid, quarantine
 
 
@@ -103,5 +106,5 @@ def one_row_per_film(movies: DataFrame) -> DataFrame:
 
 def merge_changes(movies: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(merged catalogue, quarantine) for a catalogue and a raw change feed."""
-    valid, quarantine = split_events(distinct_events(changes))
+    valid, quarantine = split_events(changes)
     return apply_latest(one_row_per_film(movies), latest_per_film(valid)), quarantine

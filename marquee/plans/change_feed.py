@@ -23,10 +23,10 @@ def validate_movie_changes(spark: SparkSession, folder: str, out: str | None = N
     With ``out``, valid events (one per change_id) are written to
     ``out``/valid_changes and the quarantine to ``out``/change_quarantine.
     """
-    valid, quarantine = change_ops.split_events(change_ops.distinct_events(_feed(spark, folder)))
+    valid, quarantine = change_ops.split_events(_feed(spark, folder))
     if out is None:
         return quarantine
-    write_table(valid, out, "valid_changes")
+    write_table(change_ops.distinct_events(valid), out, "valid_changes")
     write_table(quarantine, out, "change_quarantine")
     return read_table(spark, out, "change_quarantine")
 
@@ -65,7 +65,7 @@ def movie_change_history(spark: SparkSession, folder: str, out: str | None = Non
     Among updates with the same changed_at only the greatest change_id is
     kept; an interval ends where the film's next kept update begins.
     """
-    valid, _ = change_ops.split_events(change_ops.distinct_events(_feed(spark, folder)))
+    valid, _ = change_ops.split_events(_feed(spark, folder))
     votes = valid.where((F.col("change_type") == "update") & F.col("vote_count").isNotNull())
     kept = votes.groupBy("movie_id", "changed_at").agg(
         F.max_by(F.struct("change_id", "vote_count", "vote_average"), F.col("change_id")).alias("e"))
@@ -81,20 +81,19 @@ def movie_change_history(spark: SparkSession, folder: str, out: str | None = Non
 
 def late_change_report(spark: SparkSession, folder: str, threshold_seconds: int = 3600) -> DataFrame:
     """Change events that arrived more than ``threshold_seconds`` after they happened."""
-    events = change_ops.distinct_events(_feed(spark, folder))
     delay = F.floor((F.unix_micros("received_at") - F.unix_micros("changed_at")) / F.lit(1_000_000))
-    return (
-        events.select("change_id", "movie_id", "changed_at", "received_at",
-                      delay.cast("bigint").alias("delay_seconds"))
-        .where(F.col("delay_seconds") > threshold_seconds)
-    )
+    late = _feed(spark, folder).select(
+        "change_id", "movie_id", "changed_at", "received_at",
+        delay.cast("bigint").alias("delay_seconds")).where(F.col("delay_seconds") > threshold_seconds)
+    # Only the late subset is de-duplicated (redelivered copies are identical).
+    return change_ops.distinct_events(late)
 
 
 def trending_movies_daily(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """The n most changed films of each UTC day (valid events, ties by movie_id)."""
-    valid, _ = change_ops.split_events(change_ops.distinct_events(_feed(spark, folder)))
+    valid, _ = change_ops.split_events(_feed(spark, folder))
     per_day = valid.groupBy(F.to_date("changed_at").alias("day"), "movie_id").agg(
-        F.count("*").alias("events"))
+        F.count_distinct("change_id").alias("events"))
     w = Window.partitionBy("day").orderBy(F.col("events").desc(), F.col("movie_id").asc())
     return (
         per_day.withColumn("day_rank", F.row_number().over(w))

@@ -63,7 +63,7 @@ def actor_career_summary(spark: SparkSession, folder: str) -> DataFrame:
     cat = Catalog.read(spark, folder)
     films = _one_row_per_film(cat.movies)
     per_film = (
-        people_ops.cast_credits(cat.credits)
+        people_ops.cast_rows(cat.credits)
         .groupBy("actor_name", "movie_id")
         .agg(F.max(F.col("billing_order") == 0).alias("lead"))
     )
