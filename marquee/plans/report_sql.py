@@ -418,3 +418,49 @@ SELECT movie_id_a, movie_id_b, CAST(shared AS INTEGER) AS shared,
 FROM sh JOIN sz sa ON sa.movie_id = movie_id_a JOIN sz sb ON sb.movie_id = movie_id_b
 WHERE 2 * shared >= sa.n + sb.n - shared
 """
+
+_CLEAN_PREPARED = f"""
+SELECT movie_id, budget, genres_raw, coalesce(homepage, '') AS homepage, keywords_raw,
+       original_language, original_title, coalesce(overview, '') AS overview, popularity,
+       production_companies_raw, production_countries_raw, release_date, revenue,
+       CAST(runtime AS DECIMAL(6,1)) AS runtime, spoken_languages_raw, status,
+       coalesce(tagline, '') AS tagline, title, vote_average, vote_count,
+       CASE WHEN budget > 0 AND revenue > 0 THEN {rdiv('revenue', 'budget', 4, 12)} END AS roi,
+       CASE WHEN budget > 0 AND revenue > 0 THEN revenue - budget END AS profit
+"""
+
+SETUP_AND_CLEAN_CATALOG_SQL = _CLEAN_PREPARED + "FROM movies"
+
+REFRESH_PREPARED_CATALOG_SQL = f"WITH merged AS ({APPLY_MOVIE_CHANGES_SQL.strip()})\n" + \
+    _CLEAN_PREPARED + "FROM merged"
+
+DEDUPLICATE_RAW_EXPORTS_SQL = """
+WITH mv AS (SELECT movie_id, count(*) AS c FROM movies m GROUP BY movie_id, m),
+cv AS (SELECT movie_id, count(*) AS c FROM credits c GROUP BY movie_id, c)
+SELECT 'movies' AS table_name, movie_id, sum(c) AS input_rows, count(*) AS distinct_rows,
+       CASE WHEN count(*) = 1 THEN 'kept' ELSE 'quarantined' END AS outcome
+FROM mv GROUP BY movie_id
+UNION ALL
+SELECT 'credits', movie_id, sum(c), count(*), CASE WHEN count(*) = 1 THEN 'kept' ELSE 'quarantined' END
+FROM cv GROUP BY movie_id
+"""
+
+APPEND_GENRES_IDEMPOTENT_SQL = with_catalog("""
+SELECT 'genres' AS target, count(*) AS first_run_rows, CAST(0 AS BIGINT) AS second_run_rows,
+       count(*) AS final_rows FROM genres
+UNION ALL
+SELECT 'movie_genres', count(*), 0, count(*) FROM mg
+""")
+
+VALIDATE_JSON_COLUMNS_SQL = """
+WITH checks AS (
+  SELECT 'movies' AS table_name, movie_id, 'genres_raw' AS column_name, genres_raw AS raw_value FROM movies
+  UNION ALL SELECT 'credits', movie_id, 'cast_raw', cast_raw FROM credits
+  UNION ALL SELECT 'credits', movie_id, 'crew_raw', crew_raw FROM credits
+)
+SELECT table_name, movie_id, column_name, raw_value FROM checks
+WHERE raw_value IS NOT NULL AND NOT coalesce(
+  json_valid(raw_value) AND json_type(raw_value) = 'ARRAY'
+  AND list_bool_and(list_transform(json_extract(raw_value, '$[*]'), lambda e: json_type(e) = 'OBJECT'))
+  IS NOT FALSE, false)
+"""
