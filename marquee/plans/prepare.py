@@ -176,14 +176,17 @@ def prepare_catalog(spark: SparkSession, folder: str, out: str) -> dict[str, Dat
         write_table(df, f"{out}/audits", name)
     # The raw exports are written once as the catalogue's own copy, which the
     # later steps read, so that CSV is parsed a single time.
-    write_table(cleaning.prepare_movies(movies), out, "movies")
+    # Rows are sorted by release date inside each file, so Parquet row-group
+    # statistics let the date-range reports skip most of the table.
+    write_table(cleaning.prepare_movies(movies).sortWithinPartitions("release_date"), out, "movies")
     write_table(credits, out, "credits")
     prepared = read_table(spark, out, "movies")
     insert_new_keys(spark, genre_ops.build_genres(prepared), out, "genres", ["genre_id"])
     insert_new_keys(spark, genre_ops.build_movie_genres(prepared), out, "movie_genres",
                     ["movie_id", "genre_id"])
     genres = bounded_broadcast(read_table(spark, out, "genres"))
-    write_table(genre_facts(prepared, genres), out, "movie_genre_facts")
+    write_table(genre_facts(prepared, genres).sortWithinPartitions("genre_id", "release_date"),
+                out, "movie_genre_facts")
     verification = {
         "list_genres": quality.list_genres(spark, out),
         "count_genre_mappings": read_table(spark, out, "movie_genres").agg(

@@ -138,12 +138,18 @@ def run_to_end(query: StreamingQuery, timeout_seconds: int = 3600) -> None:
 
 def stream_movie_changes_upsert(spark: SparkSession, movies: DataFrame, feed_dir: str,
                                 out: str, files_per_batch: int | None = None) -> DataFrame:
-    """Consume the whole feed into ``out`` and return the current catalogue."""
+    """Consume the whole feed into ``out``; write and return the current catalogue.
+
+    The catalogue table is ``out``/movies, written once the stream has
+    consumed everything available; between runs, :func:`current_catalogue`
+    gives the same rows from the log.
+    """
     stream = read_change_stream(spark, feed_dir, files_per_batch)
     run_to_end(start_catalogue_upsert(stream, f"{out}/catalogue", f"{out}/checkpoints"))
     for q in spark.streams.active:
         run_to_end(q)
-    return current_catalogue(spark, movies, f"{out}/catalogue")
+    current_catalogue(spark, movies, f"{out}/catalogue").write.mode("overwrite").parquet(f"{out}/movies")
+    return spark.read.parquet(f"{out}/movies")
 
 
 def hourly_change_counts_stream(spark: SparkSession, feed_dir: str, out: str,
