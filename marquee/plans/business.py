@@ -130,3 +130,41 @@ def decade_trends(spark: SparkSession, folder: str) -> DataFrame:
              mean_of("roi", 2, 16, scale=4).alias("avg_roi"))
         .orderBy("decade")
     )
+
+
+BUDGET_BANDS = [  # lower bound (inclusive) and label of each budget band, in currency units
+    (1, "under 1M"),
+    (1_000_000, "1M-10M"),
+    (10_000_000, "10M-50M"),
+    (50_000_000, "50M-150M"),
+    (150_000_001, "over 150M"),
+]
+
+
+def budget_band_roi(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean return multiple, profit and rating per budget band, for sizing the next film.
+
+    Films with both budget and revenue known are placed in bands by budget
+    (the 50M-150M band matches the mid-budget genre report's range);
+    loss_share_pct is the share of the band's films that lost money.
+    """
+    movies = Catalog.read(spark, folder, with_credits=False).movies
+    band = None
+    for lower, label in reversed(BUDGET_BANDS):
+        band = (F.when(F.col("budget") >= lower, F.lit(label)) if band is None
+                else band.when(F.col("budget") >= lower, F.lit(label)))
+    order = None
+    for i, (lower, _) in enumerate(reversed(BUDGET_BANDS)):
+        order = (F.when(F.col("budget") >= lower, F.lit(len(BUDGET_BANDS) - i)) if order is None
+                 else order.when(F.col("budget") >= lower, F.lit(len(BUDGET_BANDS) - i)))
+    return (
+        movies.where(F.col("roi").isNotNull())
+        .groupBy(order.alias("band_order"), band.alias("budget_band"))
+        .agg(F.count("*").alias("films"),
+             mean_of("roi", 2, 16, scale=4).alias("avg_roi"),
+             mean_of("profit", 1, 24, divisor=MILLION).alias("avg_profit_millions"),
+             mean_of("vote_average", 2, 6, scale=1).alias("avg_rating"),
+             rounded_ratio(F.count_if(F.col("profit") < 0) * 100, F.count("*"), 2, 7).alias("loss_share_pct"))
+        .orderBy("band_order")
+        .select("budget_band", "films", "avg_roi", "avg_profit_millions", "avg_rating", "loss_share_pct")
+    )

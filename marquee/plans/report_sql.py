@@ -464,3 +464,17 @@ WHERE raw_value IS NOT NULL AND NOT coalesce(
   AND list_bool_and(list_transform(json_extract(raw_value, '$[*]'), lambda e: json_type(e) = 'OBJECT'))
   IS NOT FALSE, false)
 """
+
+BUDGET_BAND_ROI_SQL = with_catalog(f"""
+, b AS (
+  SELECT *, CASE WHEN budget >= 150000001 THEN 5 WHEN budget >= 50000000 THEN 4
+                 WHEN budget >= 10000000 THEN 3 WHEN budget >= 1000000 THEN 2 ELSE 1 END AS band_order
+  FROM pm WHERE roi IS NOT NULL)
+SELECT CASE band_order WHEN 1 THEN 'under 1M' WHEN 2 THEN '1M-10M' WHEN 3 THEN '10M-50M'
+                       WHEN 4 THEN '50M-150M' ELSE 'over 150M' END AS budget_band,
+       count(*) AS films, {mean('roi', 2, 16, scale=4)} AS avg_roi,
+       {mean('profit', 1, 24, divisor=M)} AS avg_profit_millions,
+       {mean('vote_average', 2, 6, scale=1)} AS avg_rating,
+       {rdiv('count(*) FILTER (WHERE profit < 0) * 100', 'count(*)', 2, 7)} AS loss_share_pct
+FROM b GROUP BY band_order ORDER BY band_order
+""")
