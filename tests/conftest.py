@@ -35,6 +35,11 @@ def small_dir() -> str:
     return str(data_root() / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def mid_dir() -> str:
+    return str(data_root() / "sf0.01")
+
+
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     odd = data_root().parent / "odd" if not (data_root() / "odd").exists() else data_root() / "odd"

@@ -4,19 +4,12 @@ from __future__ import annotations
 
 import json
 import math
-import os
 
 import duckdb
-import pytest
 
 from marquee.plans import models
 
 
-@pytest.fixture(scope="module")
-def mid_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
-
-
 def _films(folder):
     return duckdb.connect().execute(
         f"SELECT DISTINCT ON (movie_id) movie_id, budget, revenue, release_date, genres_raw, overview "

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections import Counter, defaultdict, deque
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 
 import duckdb
 
@@ -160,3 +160,65 @@ def test_title_duplicates_small(spark, movies_of, table_folder):
 def test_percentile_values_are_decimals(spark, small_dir):
     row = sketch_reports.approx_rating_percentiles(spark, small_dir).first()
     assert isinstance(row.p, Decimal) and isinstance(row.vote_average, Decimal)
+
+
+def _keyword_sets(rows):
+    """Brute-force keyword sets: distinct integer ids per film, empty lists left out."""
+    sets = defaultdict(set)
+    for movie_id, raw in rows:
+        if raw is None:
+            continue
+        for e in json.loads(raw):
+            if e.get("id") is not None:
+                sets[movie_id].add(int(e["id"]))
+    return {m: s for m, s in sets.items() if s}
+
+
+def _similar_by_brute_force(sets, threshold=0.5):
+    ids = sorted(sets)
+    pairs = {}
+    for i, a in enumerate(ids):
+        for b in ids[i + 1:]:
+            shared = len(sets[a] & sets[b])
+            union = len(sets[a] | sets[b])
+            if shared >= threshold * union:
+                jaccard = (Decimal(shared) / Decimal(union)).quantize(Decimal("0.0001"), ROUND_HALF_UP)
+                pairs[(a, b)] = (shared, jaccard)
+    return pairs
+
+
+def _keyword_pairs(spark, folder):
+    rows = sketch_reports.similar_movies_by_keywords(spark, folder).collect()
+    got = {(r.movie_id_a, r.movie_id_b): (r.shared, r.jaccard) for r in rows}
+    assert len(got) == len(rows)
+    assert all(a < b for a, b in got)
+    return got
+
+
+def test_keyword_similarity_small(spark, movies_of, table_folder):
+    def kw(*ids):
+        return json.dumps([{"id": i, "name": f"k{i}"} for i in ids])
+    rows = [
+        (1, kw(1, 2, 3, 4)),
+        (2, kw(1, 2, 3, 5)),          # 3 shared of 5: 0.6
+        (3, kw("1", "2", 2)),         # ids as text and a repeated id: {1, 2}, exactly 0.5 with 1 and 2
+        (4, "[]"), (5, None),         # no keywords: no pairs
+        (6, kw(7, 8)), (6, kw(7, 8)), (7, kw(8, 7)),   # a repeated film row; identical sets
+        (8, kw(9)),
+        (9, kw(1, 9, 10)),            # 1/4 with film 3: below the threshold
+        (10, kw(7, 8, 11)),           # 2/3 with films 6 and 7
+    ]
+    folder = table_folder(movies=movies_of([{"movie_id": m, "keywords_raw": k} for m, k in rows]))
+    expected = _similar_by_brute_force(_keyword_sets(rows))
+    assert (1, 3) in expected and (6, 7) in expected
+    assert _keyword_pairs(spark, folder) == expected
+
+
+def test_keyword_similarity_matches_brute_force(spark, mid_dir):
+    folder = mid_dir
+    rows = duckdb.connect().execute(
+        f"SELECT movie_id, keywords_raw FROM read_parquet('{folder}/movies.parquet')").fetchall()
+    expected = _similar_by_brute_force(_keyword_sets(rows))
+    got = _keyword_pairs(spark, folder)
+    assert all(expected.get(pair) == value for pair, value in got.items())
+    assert len(got) >= 0.95 * len(expected)
