@@ -8,6 +8,11 @@ less often.  Every candidate is then verified exactly on the two sets, so
 no reported pair is wrong.  Min-hashes are built-in ``xxhash64`` values over
 the set, evaluated inside whole-stage code generation; band keys are joined
 as a self-join, which adaptive execution splits when one key is hot.
+
+Items with identical sets are collapsed first: banding and verification run
+once per distinct set, and item pairs are expanded from the set pairs at the
+end.  Without this, a set shared by many items would put the same item pair
+into every band and verify it once per band.
 """
 
 from __future__ import annotations
@@ -15,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.session import checkpoint_dir
+
 
 def _min_hash(values, seed: int):
     """Smallest seeded hash over an array column: one min-wise hash of the set."""
@@ -30,24 +37,51 @@ def _band_keys(sets: DataFrame, id_col: str, set_col: str, bands: int, rows: int
         id_col, F.col("b.band").alias("band"), F.col("b.key").alias("key"))
 
 
+def _similar_set_pairs(sets: DataFrame, threshold: float, bands: int, rows: int) -> DataFrame:
+    """Pairs of distinct sets (set_a < set_b by id) with Jaccard >= threshold."""
+    keyed = _band_keys(sets, "set_id", "members", bands, rows)
+    left = keyed.select(F.col("set_id").alias("set_a"), "band", "key")
+    right = keyed.select(F.col("set_id").alias("set_b"), "band", "key")
+    candidates = left.join(right, ["band", "key"]).where(F.col("set_a") < F.col("set_b")) \
+        .select("set_a", "set_b").distinct()
+    a = sets.select(F.col("set_id").alias("set_a"), F.col("members").alias("members_a"))
+    b = sets.select(F.col("set_id").alias("set_b"), F.col("members").alias("members_b"))
+    verified = candidates.join(a, "set_a").join(b, "set_b").select(
+        "set_a", "set_b",
+        F.size(F.array_intersect("members_a", "members_b")).alias("shared"),
+        F.size(F.array_union("members_a", "members_b")).alias("union"))
+    return verified.where(F.col("shared") >= F.lit(threshold) * F.col("union"))
+
+
 def similar_pairs(sets: DataFrame, id_col: str, set_col: str, threshold: float,
                   bands: int = 25, rows: int = 2) -> DataFrame:
     """Pairs (a < b) with Jaccard(set_a, set_b) >= threshold, verified exactly.
 
-    ``sets`` has one row per item with a non-empty array of distinct values.
-    Returns id_a, id_b, shared (intersection size), union (union size) and
-    jaccard (double).
+    ``sets`` has one row per item with a non-empty, sorted array of distinct
+    values.  Returns id_a, id_b, shared (intersection size), union (union
+    size) and jaccard (double).
     """
-    keyed = _band_keys(sets, id_col, set_col, bands, rows)
-    left = keyed.select(F.col(id_col).alias("id_a"), "band", "key")
-    right = keyed.select(F.col(id_col).alias("id_b"), "band", "key")
-    candidates = left.join(right, ["band", "key"]).where(F.col("id_a") < F.col("id_b")) \
-        .select("id_a", "id_b").distinct()
-    a = sets.select(F.col(id_col).alias("id_a"), F.col(set_col).alias("set_a"))
-    b = sets.select(F.col(id_col).alias("id_b"), F.col(set_col).alias("set_b"))
-    verified = candidates.join(a, "id_a").join(b, "id_b").select(
-        "id_a", "id_b",
-        F.size(F.array_intersect("set_a", "set_b")).alias("shared"),
-        F.size(F.array_union("set_a", "set_b")).alias("union"))
-    return verified.where(F.col("shared") >= F.lit(threshold) * F.col("union")).select(
+    checkpoint_dir(sets.sparkSession)
+    # The sets feed four joins; they are written once to the checkpoint
+    # folder rather than recomputed from their source for each.
+    items = sets.select(F.col(id_col).alias("item"), F.col(set_col).alias("members")).checkpoint()
+    # One row per distinct set, named by its smallest item; the grouping
+    # combines map-side, so a set shared by many items is no hot task.
+    distinct_sets = items.groupBy("members").agg(F.min("item").alias("set_id"))
+    owners = items.join(distinct_sets, "members").select("item", "set_id", F.size("members").alias("size"))
+
+    # Items sharing one set: every pair is similar (Jaccard 1).
+    same = (owners.alias("x").join(owners.select("set_id", "item").alias("y"), "set_id")
+            .where(F.col("x.item") < F.col("y.item"))
+            .select(F.col("x.item").alias("id_a"), F.col("y.item").alias("id_b"),
+                    F.col("x.size").alias("shared"), F.col("x.size").alias("union")))
+
+    # Items of two different similar sets.
+    set_pairs = _similar_set_pairs(distinct_sets, threshold, bands, rows)
+    across = (set_pairs
+              .join(owners.select(F.col("set_id").alias("set_a"), F.col("item").alias("item_a")), "set_a")
+              .join(owners.select(F.col("set_id").alias("set_b"), F.col("item").alias("item_b")), "set_b")
+              .select(F.least("item_a", "item_b").alias("id_a"), F.greatest("item_a", "item_b").alias("id_b"),
+                      "shared", "union"))
+    return same.unionByName(across).select(
         "id_a", "id_b", "shared", "union", (F.col("shared") / F.col("union")).alias("jaccard"))
