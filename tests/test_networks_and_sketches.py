@@ -207,10 +207,11 @@ def test_keyword_similarity_small(spark, movies_of, table_folder):
         (8, kw(9)),
         (9, kw(1, 9, 10)),            # 1/4 with film 3: below the threshold
         (10, kw(7, 8, 11)),           # 2/3 with films 6 and 7
+        (11, kw(11, 8, 7)),           # the same set as film 10, listed in another order
     ]
     folder = table_folder(movies=movies_of([{"movie_id": m, "keywords_raw": k} for m, k in rows]))
     expected = _similar_by_brute_force(_keyword_sets(rows))
-    assert (1, 3) in expected and (6, 7) in expected
+    assert {(1, 3), (6, 7), (10, 11), (6, 11), (7, 10)} <= set(expected)
     assert _keyword_pairs(spark, folder) == expected
 
 
