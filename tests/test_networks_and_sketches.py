@@ -223,3 +223,50 @@ def test_keyword_similarity_matches_brute_force(spark, mid_dir):
     got = _keyword_pairs(spark, folder)
     assert all(expected.get(pair) == value for pair, value in got.items())
     assert len(got) >= 0.95 * len(expected)
+
+
+def _walk_pagerank_by_solve(casts, damping=0.85):
+    """Exact ranks of the actor -> film -> co-star walk, by a dense linear solve."""
+    import numpy as np
+    films = {m: sorted(set(names)) for m, names in casts}
+    films = {m: names for m, names in films.items() if len(names) > 1}
+    actors = sorted({a for names in films.values() for a in names})
+    index = {a: i for i, a in enumerate(actors)}
+    shared = Counter(a for names in films.values() for a in names)
+    n = len(actors)
+    step = np.zeros((n, n))
+    for names in films.values():
+        for u in names:
+            for v in names:
+                if u != v:
+                    step[index[u], index[v]] += 1.0 / (shared[u] * (len(names) - 1))
+    ranks = np.linalg.solve(np.eye(n) - damping * step.T, np.full(n, (1 - damping) / n))
+    return {a: (ranks[index[a]], shared[a]) for a in actors}
+
+
+def _assert_ranks_close(got, want):
+    assert set(got) == set(want)
+    assert abs(sum(r for r, _ in got.values()) - 1) < 1e-9
+    for name, (rank, films) in want.items():
+        assert got[name][1] == films
+        assert abs(got[name][0] - rank) <= 1e-6 * rank
+
+
+def test_film_walk_pagerank_small(spark, credits_of, movies_of, table_folder):
+    casts = {1: ["a", "b", "b"],           # a repeated credit counts once
+             2: ["a", "b", "c"],           # a and b share two films
+             3: ["c", "d"], 4: ["e"],      # e is alone in its only film: no node
+             5: ["x", "y"], 6: ["d", "e2"]}
+    credits = credits_of([{"movie_id": m, "cast_raw": json.dumps([{"name": n, "order": i}
+                                                                  for i, n in enumerate(ns)])}
+                          for m, ns in casts.items()])
+    folder = table_folder(credits=credits, movies=movies_of([{"movie_id": 1}]))
+    got = {r.actor_name: (r.rank, r.films) for r in networks.actor_film_pagerank(spark, folder).collect()}
+    want = _walk_pagerank_by_solve(list(casts.items()))
+    assert "e" not in want and want["a"][1] == 2
+    _assert_ranks_close(got, want)
+
+
+def test_film_walk_pagerank_matches_solve(spark, small_dir):
+    got = {r.actor_name: (r.rank, r.films) for r in networks.actor_film_pagerank(spark, small_dir).collect()}
+    _assert_ranks_close(got, _walk_pagerank_by_solve(_casts(small_dir)))
