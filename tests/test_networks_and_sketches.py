@@ -228,8 +228,10 @@ def test_keyword_similarity_matches_brute_force(spark, mid_dir):
 def _walk_pagerank_by_solve(casts, damping=0.85):
     """Exact ranks of the actor -> film -> co-star walk, by a dense linear solve."""
     import numpy as np
-    films = {m: sorted(set(names)) for m, names in casts}
-    films = {m: names for m, names in films.items() if len(names) > 1}
+    members = defaultdict(set)
+    for m, names in casts:
+        members[m].update(names)
+    films = {m: sorted(names) for m, names in members.items() if len(names) > 1}
     actors = sorted({a for names in films.values() for a in names})
     index = {a: i for i, a in enumerate(actors)}
     shared = Counter(a for names in films.values() for a in names)
