@@ -50,6 +50,8 @@ def heavy_hitters(items: DataFrame, column: str, share: float, counters: int) ->
     summaries = items.select(F.col(column).alias("item")).where(F.col("item").isNotNull()) \
         .mapInPandas(_summaries(counters), "item string, estimate long")
     merged = summaries.groupBy("item").agg(F.sum("estimate").alias("estimate"))
+    # The item total is a single row: broadcasting it makes the join one
+    # pass over the items, not a product of two tables.
     total = merged.where(F.col("item") == TOTAL_KEY).select(F.col("estimate").alias("total"))
     return (merged.where(F.col("item") != TOTAL_KEY).crossJoin(F.broadcast(total))
             .where(F.col("estimate") >= F.col("total") * F.lit(share)))
