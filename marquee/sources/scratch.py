@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -22,3 +22,29 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A folder no earlier run has used: <shared root>/marquee-runs/<job>-<uuid>."""
     return f"{shared_root(spark)}/marquee-runs/{job}-{uuid.uuid4().hex[:12]}"
+
+
+class StagedTables:
+    """Intermediate tables of one job, in a fresh shared folder of its own.
+
+    ``write`` stores a frame as Parquet and returns it reread, which cuts the
+    lineage: a lost executor costs only the tasks since the last table.
+    ``drop`` removes a table this object wrote once a later one replaces it,
+    so a job of many rounds does not fill the shared storage.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark = spark
+        self.folder = new_run_folder(spark, job)
+        self.written: set[str] = set()
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{self.folder}/{name}")
+        self.written.add(name)
+        return self.spark.read.schema(df.schema).parquet(f"{self.folder}/{name}")
+
+    def drop(self, name: str) -> None:
+        self.written.remove(name)
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}")
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
