@@ -303,6 +303,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     .otherwise(F.lit(0)).cast("long").alias("n_links")))
 
 
+def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One document of each group of near duplicates: the one with the smallest id, all columns kept.
+
+    Of rows that share an id one is kept; rows without an id all stay.
+    """
+    groups = StagedTables(docs.sparkSession, "groups").write(near_duplicates(docs, id_col, text_col), "groups")
+    kept = docs.join(groups.where(F.col("component_id") != F.col(id_col)).select(id_col).distinct(), id_col, "left_anti")
+    repeated = groups.where(F.col(id_col).isNotNull()).groupBy(id_col).count().where("count > 1").select(id_col)
+    if repeated.isEmpty():
+        return kept.select(docs.columns)
+    return kept.join(repeated, id_col, "left_anti").unionByName(
+        kept.join(repeated, id_col, "left_semi").dropDuplicates([id_col])).select(docs.columns)
+
+
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Documents grouped by nearly equal sets of three-word shingles (Jaccard index 0.9)."""
     return near_duplicates(read_table(spark, folder, "documents"), shingle_words=3, percent=90)

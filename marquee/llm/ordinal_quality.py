@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marquee.llm.words import Words, chunks, mix
 from marquee.session import ship_package
@@ -170,8 +171,8 @@ def score(docs: DataFrame, model: tuple[np.ndarray, np.ndarray] | None, id_col:
                 [batch.column(0), pa.array(above.sum(axis=1)), pa.array(above[:, -1])],
                 names=[id_col, "expected_grade", "top_probability"])
 
-    kind = docs.schema[id_col].dataType.simpleString()
-    return rows.mapInArrow(run, f"`{id_col}` {kind}, expected_grade double, top_probability double")
+    schema = T.StructType([docs.schema[id_col]]).add("expected_grade", "double").add("top_probability", "double")
+    return rows.mapInArrow(run, schema)
 
 
 def document_grades(labels: DataFrame) -> DataFrame:
@@ -179,12 +180,24 @@ def document_grades(labels: DataFrame) -> DataFrame:
     return labels.select("doc_id", (F.col("quality") + 1 - F.col("toxic")).alias("grade"))
 
 
-def graded(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Scores of all documents, and ``kept``: the top grade is the more likely outcome (or no model)."""
-    scores = score(docs, fit(docs, document_grades(labels), top=2))
+def with_verdict(scores: DataFrame) -> DataFrame:
+    """Adds ``kept``: the top grade is the more likely outcome, or there is no model to judge by."""
     return scores.withColumn("kept", F.coalesce(F.col("top_probability") >= 0.5, F.lit(True)))
 
 
+def graded(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Scores of all documents and whether to keep them, by a model fitted to the rated ones."""
+    return with_verdict(score(docs, fit(docs, document_grades(labels), top=2)))
+
+
+def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents to keep, with all their columns.  They pass through the scoring, so nothing is joined."""
+    model = fit(docs, document_grades(labels), top=2)
+    whole = docs.select(F.struct(*[F.col(c) for c in docs.columns]).alias("doc"), "text")
+    return with_verdict(score(whole, model, id_col="doc")).where("kept").select(
+        *[F.col("doc").getField(c).alias(c) for c in docs.columns])
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Grade every document with a model fitted to the rated ones."""
     return graded(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))

@@ -76,3 +76,7 @@ def test_empty_table_missing_and_repeated_ids(spark):
     rows = [(None, "a b c"), (5, "a b c"), (5, "a b c"), (3, "A b c"), (4, None)]
     got = sorted(map(tuple, jaccard_join.near_duplicates(spark.createDataFrame(rows, schema)).collect()), key=str)
     assert got == [(3, 1, 3, 2), (4, 0, 4, 0), (5, 1, 3, 2), (5, 1, 3, 2), (None, 1, None, 0)]
+    docs = spark.createDataFrame(rows + [(6, "d e f"), (None, None)], schema).selectExpr("*", "1 as component_id")
+    kept = jaccard_join.without_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id for r in kept.collect()), key=str) == [3, 4, 6, None, None]

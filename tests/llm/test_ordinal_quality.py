@@ -50,3 +50,5 @@ def test_no_grades_empty_table_and_odd_texts(spark):
     unrated = ordinal_quality.graded(docs, labels.where("false")).collect()
     assert len(unrated) == 5 and all(r.kept and r.top_probability is None for r in unrated)
     assert ordinal_quality.graded(docs.where("false"), labels).count() == 0
+    good = ordinal_quality.good_documents(docs, labels.where("false"))
+    assert good.columns == docs.columns and sorted(map(str, good.collect())) == sorted(map(str, docs.collect()))
