@@ -27,14 +27,24 @@ from marquee.sources.tables import read_table
 
 BINS = 64
 BLOCK_TOKENS = 4_000_000
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
+
+
+_LETTER = np.zeros(256, bool)
+_LETTER[ord("a"):ord("z") + 1] = True
+_ACCENTED = np.zeros(256, bool)  # second byte of a Latin-1 letter, after 0xC3
+_ACCENTED[0x80:0xC0] = True
+_ACCENTED[[0x97, 0xB7]] = False
+_SIGN = np.zeros(256, bool)
+_SIGN[list(b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~")] = True
 
 
 class WordTokenizer:
-    """Token ids of texts for a tokenizer that never joins words across white space.
+    """Token ids of texts, for a lower-casing tokenizer that splits at white space and
+    between letters and signs, and ends each part with a "</w>" token.
 
-    Every distinct word is encoded once and kept by its hash, as long as the
-    cache has room; afterwards it starts anew.
+    Words are cut before trailing signs, so "Word", "word," and "WORD!!" share an entry,
+    and every distinct part is encoded once while the cache has room for it.
     """
 
     def __init__(self, definition: str):
@@ -42,29 +52,72 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[int, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[int, int] = {}
+        self.ids, self.starts, self.used = np.zeros(1 << 20, "<u4"), np.zeros(CACHED_WORDS, np.int64), 0
+
+    def _learn(self, keys: list[int], data: np.ndarray, start: np.ndarray, end: np.ndarray) -> None:
+        """Encode new parts: plain words many at a time, all others one by one."""
+        plain = _LETTER[data] | (data == 0xC3)
+        plain[1:] |= _ACCENTED[data[1:]] & (data[:-1] == 0xC3)
+        other = np.concatenate(([0], np.cumsum(~plain)))
+        plain = other[end] == other[start]
+        text = data.tobytes()
+        for chosen, together in ((np.flatnonzero(plain), True), (np.flatnonzero(~plain), False)):
+            parts = [text[s:e].decode() for s, e in zip(start[chosen].tolist(), end[chosen].tolist())]
+            if not parts:
+                continue
+            coded = self.tokenizer.encode_batch_fast([" ".join(parts)] if together else parts, add_special_tokens=False)
+            lists = [code.ids for code in coded]
+            ids = np.array([i for ids in lists for i in ids], "<u4")
+            after = (np.flatnonzero(self.ends[ids]) + 1 if together else np.cumsum([len(ids) for ids in lists]))
+            assert len(after) == len(parts)
+            known, size = len(self.known), self.used + len(ids)
+            while size > len(self.ids):
+                self.ids = np.concatenate((self.ids, np.zeros_like(self.ids)))
+            while known + len(parts) >= len(self.starts):
+                self.starts = np.concatenate((self.starts, np.zeros_like(self.starts)))
+            self.ids[self.used:size] = ids
+            self.starts[known + 1:known + 1 + len(parts)] = self.used + after
+            self.known.update(zip([keys[k] for k in chosen], range(known, known + len(parts))))
+            self.used = size
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, flat, and the offsets of the texts."""
-        words = Words(texts)
+        words = Words(texts, lower=True)
+        special = b"<|" in words.data.tobytes()  # special tokens tell upper from lower case and end in a sign
+        if special:
+            words = Words(texts)
         if not len(words.row):
             return np.zeros(0, "<u4"), np.zeros(len(texts) + 1, np.int64)
-        distinct, first, place = np.unique(words.hashes(), return_index=True, return_inverse=True)
+        data, start, end = words.data, words.start, words.end
+        cut = end
+        for _ in range(0 if special else 3):
+            cut = np.where((cut - start > 1) & _SIGN[data[cut - 1]], cut - 1, cut)
+        letter = _LETTER[data[cut - 1]] | (_ACCENTED[data[cut - 1]] & (cut - start > 1) & (data[cut - 2] == 0xC3))
+        cut = np.where(letter, cut, end)
+        parts = 1 + (cut < end)
+        place = np.concatenate(([0], np.cumsum(parts)))
+        start, end = np.repeat(start, parts), np.repeat(end, parts)
+        end[place[:-1]] = cut
+        start[place[1:][parts == 2] - 1] = cut[parts == 2]
+
+        distinct, first, which = np.unique(words.span_hashes(start, end), return_index=True, return_inverse=True)
         if len(self.known) > CACHED_WORDS:
-            self.known = {}
-        keys, known, data = distinct.tolist(), self.known, words.data.tobytes()
-        new = [k for k, key in enumerate(keys) if key not in known]
-        spans = zip(words.start[first[new]].tolist(), words.end[first[new]].tolist())
-        coded = self.tokenizer.encode_batch([data[s:e].decode() for s, e in spans], add_special_tokens=False)
-        for k, code in zip(new, coded):
-            known[keys[k]] = np.array(code.ids, "<u4").tobytes()
-        pieces = [known[key] for key in keys]
-        sizes = np.array([len(p) for p in pieces]) // 4
-        starts = np.cumsum(sizes) - sizes
-        count = sizes[place]
+            self._forget()
+        keys = distinct.tolist()
+        new = [k for k, key in enumerate(keys) if key not in self.known]
+        self._learn([keys[k] for k in new], data, start[first[new]], end[first[new]])
+        entry = np.array([self.known[key] for key in keys])[which]
+        count = self.starts[entry + 1] - self.starts[entry]
         ends = np.concatenate(([0], np.cumsum(count)))
-        ids = np.frombuffer(b"".join(pieces), "<u4")[np.repeat(starts[place] - ends[:-1], count) + np.arange(ends[-1])]
-        return ids, ends[words.first]
+        ids = self.ids[np.repeat(self.starts[entry] - ends[:-1], count) + np.arange(ends[-1])]
+        return ids, ends[place[words.first]]
 
 
 @lru_cache(maxsize=1)

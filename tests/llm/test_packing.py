@@ -14,7 +14,7 @@ from marquee.llm import packing
 def odd_texts():
     rng = random.Random(1)
     parts = ["Hello", "it's", "naïve", "é", "́x", " ", "\n", "\t\t", " ", "\x85", "<|endoftext|>", "<|end",
-             "ΟΔΟΣ", "ǅ", "12345", "...!?", "日本語", "🙂", "\x00", "\x1f", "İ", "a‍b"]
+             "ΟΔΟΣ", "ǅ", "12345", "...!?", "日本語", "🙂", "\x00", "\x1f", "İ", "a‍b", "Word,", "WORD!!", "élan.", "É;", "×.", "'s.", "x—.", "a_b", "<|EndOfText|>", "rock'n'roll", "don'T!"]
     texts = [None, "", " ", "x", "word " * 9000]
     return texts + ["".join(rng.choices(parts, k=rng.randrange(1, 900))) for _ in range(120)]
 
