@@ -7,7 +7,8 @@ no others are.
 2. Each distinct set is cut by hash ranges into more segments than two linked
    sets can differ in elements, so two linked sets agree on a whole segment.
    Sets that share one form a block; blocks are small because unrelated texts
-   hardly ever agree on a whole segment, even if they share a passage.
+   hardly ever agree on a whole segment, even if they share a passage.  Blocks
+   that chance matches have made large are taken apart by cutting anew.
 3. Within a block the sets are stored in a prefix tree, rarest n-grams first,
    which is joined with itself level by level: the overlap of a shared prefix
    is counted once for all sets below it, and a pair of subtrees is dropped
@@ -35,6 +36,7 @@ from marquee.sources.tables import read_table
 SIGNATURES_PER_BUCKET = 1_000_000
 SHINGLES_PER_SLICE = 500_000
 LEVEL_WORDS = 16
+SPARE_SHARE = 6
 PAIRS_AT_ONCE = 1 << 20
 
 
@@ -47,74 +49,107 @@ def _class_bounds(percent: int, upto: int) -> np.ndarray:
     return np.array(bounds)
 
 
-def _segments(shingles: np.ndarray, size_class: int, largest: int, percent: int) -> np.ndarray:
+def _segments(shingles: np.ndarray, rarity: np.ndarray, size_class: int, largest: int, percent: int) -> np.ndarray:
     """Signatures of the set's segments among sets of at most ``largest`` elements.
 
-    Linked sets differ in at most ``differ`` elements.  Each set leaves out its
-    ``spare`` emptiest segments, and the ``2 * spare`` extra ones make up for it.
+    Linked sets differ in at most ``differ`` elements.  Each set leaves out
+    ``spare`` segments of its choice, and the ``2 * spare`` extra ones make up
+    for it: the least telling ones, empty or made up of common passages.
     """
     differ = 2 * largest * (100 - percent) // (100 + percent)
     if differ == 0:
         return np.zeros(0, np.uint64)
-    spare = (differ + 1) // 12
+    spare = (differ + 1) // SPARE_SHARE
     k = differ + 1 + 2 * spare
     edges = np.searchsorted(shingles >> np.uint64(32), (np.arange(1, k, dtype=np.uint64) << np.uint64(32)) // np.uint64(k))
     edges = np.concatenate(([0], edges, [len(shingles)]))
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(shingles + np.uint64(1)), dtype=np.uint64)))
     signatures = mix((sums[edges[1:]] - sums[edges[:-1]]) ^ mix(np.arange(k, dtype=np.uint64) + np.uint64(size_class << 40)))
     if spare:
-        signatures = signatures[np.argsort(np.diff(edges), kind="stable")[spare:]]
+        telling = np.concatenate(([0.0], np.cumsum(rarity)))[edges]
+        signatures = signatures[np.argsort(np.diff(telling), kind="stable")[spare:]]
     return signatures
 
 
-def _describe(size: int, percent: int):
+def _digest(shingles: np.ndarray) -> tuple[np.uint64, np.uint64]:
+    return shingles.sum(dtype=np.uint64), mix(shingles ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64)
+
+
+def _describe(size: int):
+    """Number of shingles and digest of each text's set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "text"):
-            counts, digests, signatures, lengths = [], [], [], [0]
-            for shingles in shingle_sets(Words(batch.column("text"), lower=True), size):
-                n = len(shingles)
-                counts.append(n)
-                salted = mix(shingles ^ np.uint64(0x5851F42D4C957F2D))
-                digests.append((shingles.sum(dtype=np.uint64), salted.sum(dtype=np.uint64)))
-                if n:
-                    bounds = _class_bounds(percent, 1 << max(10, 2 * n - 1).bit_length())
-                    c = int(np.searchsorted(bounds, n, "right"))
-                    signatures += [_segments(shingles, c, int(bounds[c]) - 1, percent),
-                                   _segments(shingles, c + 1, int(bounds[c + 1]) - 1, percent)]
-                    lengths.append(lengths[-1] + len(signatures[-1]) + len(signatures[-2]))
-                else:
-                    lengths.append(lengths[-1])
-            flat = np.concatenate(signatures) if signatures else np.zeros(0, np.uint64)
-            digests = np.array(digests, np.uint64).reshape(-1, 2).view(np.int64)
+            sets = list(shingle_sets(Words(batch.column("text"), lower=True), size))
+            digests = np.array([_digest(s) for s in sets], np.uint64).reshape(-1, 2).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(counts, pa.int64()), pa.array(digests[:, 0]), pa.array(digests[:, 1]),
-                 pa.ListArray.from_arrays(pa.array(lengths, pa.int32()), pa.array(flat.view(np.int64)))],
-                names=["id", "n_shingles", "d1", "d2", "signatures"])
+                [batch.column("id"), pa.array([len(s) for s in sets], pa.int64()),
+                 pa.array(digests[:, 0]), pa.array(digests[:, 1])], names=["id", "n_shingles", "d1", "d2"])
     return run
 
 
-def _deal(buckets: int):
-    """Regroup signatures into one row per bucket and batch, as two flat arrays."""
+def _dealt(ids: list[int], sets: list[np.ndarray], percent: int, buckets: int) -> pa.RecordBatch:
+    """Signatures of distinct sets, one row per bucket.
+
+    Five bytes of a signature tell the million in a bucket apart; a chance
+    match only adds a comparison.
+    """
+    if sets:
+        _, token, seen = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        rarity = 1 / seen[token]
+    at, signatures = 0, [np.zeros(0, np.uint64)]
+    for shingles in sets:
+        n = len(shingles)
+        bounds = _class_bounds(percent, 1 << max(10, (2 * n - 1).bit_length()))
+        c = int(np.searchsorted(bounds, n, "right"))
+        signatures.append(np.concatenate([
+            _segments(shingles, rarity[at:at + n], k, int(bounds[k]) - 1, percent) for k in (c, c + 1)]))
+        at += n
+    flat = np.concatenate(signatures)
+    owners = np.repeat(np.array(ids, np.int64), [len(s) for s in signatures[1:]])
+    bucket = ((flat >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
+    order = np.argsort(bucket, kind="stable")
+    present, first = np.unique(bucket[order], return_index=True)
+    short = flat[order].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5]
+    edges = [*first.tolist(), len(order)]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(present), pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(owners[order])),
+         pa.array([short[s:e].tobytes() for s, e in zip(edges, edges[1:])], pa.binary())],
+        names=["bucket", "ids", "signatures"])
+
+
+def _deal_texts(size: int, percent: int, buckets: int):
+    """Signatures of all texts.  Of equal sets in a batch only the smallest id is
+    dealt out, so the copies of one text do not pile up."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch.column("signatures")
-            flat = np.asarray(lists.flatten()).view(np.uint64)
-            ids = np.repeat(np.asarray(batch.column("id")), np.asarray(pa.compute.list_value_length(lists)))
-            bucket = ((flat >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
-            order = np.argsort(bucket, kind="stable")
-            present, first = np.unique(bucket[order], return_index=True)
-            offsets = pa.array(np.append(first, len(order)), pa.int32())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(present), pa.ListArray.from_arrays(offsets, pa.array(ids[order])),
-                 pa.ListArray.from_arrays(offsets, pa.array(flat[order].view(np.int64)))],
-                names=["bucket", "ids", "signatures"])
+            smallest, sets = {}, {}
+            for part in chunks(iter([batch]), "text"):
+                for key, shingles in zip(part.column("id").to_pylist(),
+                                         shingle_sets(Words(part.column("text"), lower=True), size)):
+                    if key is not None and len(shingles):
+                        digest = _digest(shingles)
+                        sets.setdefault(digest, shingles)
+                        smallest[digest] = min(key, smallest.get(digest, key))
+            yield _dealt(list(smallest.values()), list(sets.values()), percent, buckets)
+    return run
+
+
+def _deal_sets(step: int, percent: int, buckets: int):
+    """Signatures of sets cut at other places than before and compared within their block only."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            salts = mix(np.asarray(batch.column("block")).astype(np.uint64) + np.uint64(step << 48))
+            sets = [np.sort(mix(np.asarray(s.values).view(np.uint64) ^ salt))
+                    for s, salt in zip(batch.column("shingles"), salts)]
+            yield _dealt(batch.column("id").to_pylist(), sets, percent, buckets)
     return run
 
 
 def _shared_signatures(table: pa.Table) -> pa.Table:
     """Edges from each set to the smallest id that shares one of its signatures."""
     ids = np.concatenate([np.asarray(c.flatten()) for c in table.column("ids").chunks])
-    signatures = np.concatenate([np.asarray(c.flatten()) for c in table.column("signatures").chunks])
+    short = np.frombuffer(b"".join(table.column("signatures").to_pylist()), np.uint8).reshape(-1, 5)
+    signatures = np.pad(short, ((0, 0), (0, 3))).view("<u8").ravel()
     order = np.lexsort((ids, signatures))
     ids, signatures = ids[order], signatures[order]
     first = np.concatenate(([True], signatures[1:] != signatures[:-1]))
@@ -133,8 +168,7 @@ def _sets(size: int):
                 pa.array(np.cumsum([0, *map(len, sets)]), pa.int32()),
                 pa.array(np.concatenate(sets).view(np.int64)))
             kept = pa.array(digest == np.asarray(batch.column("d1")))
-            yield pa.RecordBatch.from_arrays([batch.column(c) for c in ("id", "block", "weight")] + [lists],
-                                             names=["id", "block", "weight", "shingles"]).filter(kept)
+            yield pa.RecordBatch.from_arrays([batch.column("id"), lists], names=["id", "shingles"]).filter(kept)
     return run
 
 
@@ -258,31 +292,48 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     tables = StagedTables(spark, "near-duplicates")
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     described = tables.write(source.mapInArrow(
-        _describe(shingle_words, percent), "id long, n_shingles long, d1 long, d2 long, signatures array<long>"),
-        "described")
-
-    named = described.where("id is not null and n_shingles > 0")
-    classes = tables.write(named.groupBy("d1", "d2").agg(
-        F.min("id").alias("rep"), F.count("*").alias("weight")), "classes")
-    total = named.agg(F.sum(F.size("signatures"))).first()[0] or 0
-    buckets = max(spark.sparkContext.defaultParallelism, total // SIGNATURES_PER_BUCKET + 1)
-    firsts = classes.select(F.col("rep").alias("id"), "d1", "d2")
-    shared = (named.join(firsts, ["id", "d1", "d2"], "left_semi").select("id", "signatures")
-              .mapInArrow(_deal(buckets), "bucket int, ids array<long>, signatures array<long>")
-              .groupBy("bucket").applyInArrow(_shared_signatures, "u long, v long"))
-    blocks = component_labels(shared)
-    blocks = tables.write(blocks.select("node", "component").unionByName(
-        blocks.select(F.col("component").alias("node"), "component").distinct()), "blocks")
-
-    candidates = classes.join(blocks, classes.rep == blocks.node).select(
-        F.col("rep").alias("id"), "d1", "weight", F.col("component").alias("block"))
-    sets = tables.write(source.join(candidates, "id").select("id", "text", "d1", "block", "weight")
-                        .mapInArrow(_sets(shingle_words), "id long, block long, weight long, shingles array<long>"),
-                        "sets")
-    slices = sets.groupBy("block").agg(
-        (F.sum(F.size("shingles").cast("long")) / F.lit(SHINGLES_PER_SLICE)).cast("int").alias("last"))
-    own = F.pmod(F.xxhash64("id"), F.col("last") + 1).cast("int")
-    dealt = (sets.join(slices, "block").withColumn("slice", own)
+        _describe(shingle_words), "id long, n_shingles long, d1 long, d2 long"), "described")
+
+    classes = tables.write(described.where("id is not null and n_shingles > 0").groupBy("d1", "d2").agg(
+        F.min("id").alias("rep"), F.count("*").alias("weight"), F.first("n_shingles").alias("n_shingles")), "classes")
+    shingles = classes.agg(F.sum("n_shingles")).first()[0] or 0
+
+    def linked(signatures, count: int) -> DataFrame:
+        """(id, block) of the sets that share signatures, for ``count`` shingles in all."""
+        # about (100 - percent) / (100 + percent) * 5 signatures per shingle
+        buckets = max(spark.sparkContext.defaultParallelism,
+                      5 * count * (100 - percent) // (100 + percent) // SIGNATURES_PER_BUCKET + 1)
+        labels = component_labels(signatures(buckets).groupBy("bucket").applyInArrow(
+            _shared_signatures, "u long, v long"))
+        return labels.select(F.col("node").alias("id"), F.col("component").alias("block")).unionByName(
+            labels.select(F.col("component").alias("id"), F.col("component").alias("block")).distinct())
+
+    dealt_schema = "bucket int, ids array<long>, signatures binary"
+    firsts = classes.select(F.col("rep").alias("id"), "d1", "weight", "n_shingles")
+    members = tables.write(firsts.join(linked(
+        lambda buckets: source.mapInArrow(_deal_texts(shingle_words, percent, buckets), dealt_schema), shingles),
+        "id"), "members-0")
+    sets = tables.write(source.join(members.select("id", "d1"), "id").select("id", "text", "d1")
+                        .mapInArrow(_sets(shingle_words), "id long, shingles array<long>"), "sets")
+    # A long chain of chance matches can join many unrelated sets into one block.  Linked sets share a
+    # segment wherever the cuts lie, so new cuts take such a block apart and keep what belongs together.
+    step, before = 0, None
+    while True:
+        sizes = members.groupBy("block").agg(F.sum("n_shingles").alias("shingles"))
+        large = sizes.where(F.col("shingles") > SHINGLES_PER_SLICE)
+        heavy = large.agg(F.sum("shingles")).first()[0] or 0
+        if not heavy or (before and heavy > 0.8 * before):
+            break
+        step, before = step + 1, heavy
+        apart = sets.join(members.join(large, "block").select("id", "block"), "id").select("id", "block", "shingles")
+        again = linked(lambda buckets: apart.mapInArrow(_deal_sets(step, percent, buckets), dealt_schema), heavy)
+        members = tables.write(members.join(large, "block", "left_anti").unionByName(
+            members.drop("block").join(again, "id")), f"members-{step}")
+
+    slices = members.groupBy("block").agg(
+        (F.sum("n_shingles") / F.lit(SHINGLES_PER_SLICE)).cast("int").alias("last"), F.count("*").alias("sets"))
+    placed = members.join(slices.where("sets > 1"), "block").select("id", "block", "weight", "last")
+    dealt = (sets.join(placed, "id").withColumn("slice", F.pmod(F.xxhash64("id"), F.col("last") + 1).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("last"))))
              .select("id", "weight", "shingles", "slice", "block",
                      F.least("slice", "other").alias("i"), F.greatest("slice", "other").alias("j")))
@@ -295,7 +346,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 .join(degrees, F.col("rep") == F.col("u"), "left")
                 .select("d1", "d2", F.coalesce("component", "rep").alias("component_id"),
                         (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("links")))
-    return (described.drop("signatures").join(labelled, ["d1", "d2"], "left")
+    return (described.join(labelled, ["d1", "d2"], "left")
             .select(F.col("id").alias(id_col), "n_shingles",
                     F.when(F.col("n_shingles") > 0, F.when(F.col("id").isNotNull(), F.col("component_id")))
                     .otherwise(F.col("id")).alias("component_id"),
