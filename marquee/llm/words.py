@@ -57,17 +57,21 @@ def chunks(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Record
 
 
 class Words:
-    """Byte spans of all words of a text column; ``row`` tells each word's text."""
+    """Byte spans of all words of a text column; ``row`` tells each word's text.
 
-    def __init__(self, texts: pa.Array, lower: bool = False):
+    ``table`` replaces each byte before words are told apart; ``raw`` keeps the bytes as they were.
+    """
+
+    def __init__(self, texts: pa.Array, lower: bool = False, table: np.ndarray | None = None):
         texts = texts.cast(pa.large_binary()).fill_null(b"")
         _, offsets, data = texts.buffers()
         bounds = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
         self.data = (np.frombuffer(data, np.uint8)[bounds[0]:bounds[-1]]
                      if data is not None and bounds[-1] > bounds[0] else np.zeros(0, np.uint8))
         self.bounds = bounds - bounds[0]
-        if lower:
-            self.data = _LOWER[self.data]
+        self.raw = self.data
+        if lower or table is not None:
+            self.data = (_LOWER if table is None else table)[self.data]
         inside = np.zeros(len(self.data) + 2, dtype=bool)
         inside[1:-1] = _IS_WORD[self.data]
         cut = np.zeros(len(self.data) + 1, dtype=bool)
