@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.words import Words, chunks, mix
+from marquee.llm.words import Words, chunks
 from marquee.session import ship_package
 from marquee.sources.scratch import StagedTables
 from marquee.sources.tables import read_table
@@ -38,19 +38,24 @@ FIRST_WEIGHTS = np.array([0.0, 0.3, 0.4, 0.3])
 TUNING_BATCH = 8192
 
 
+def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Number of tokens of each text and the hashes of all: its words in lower case, then an end."""
+    words = Words(texts, lower=True)
+    count = words.count + 1
+    hashes = np.full(count.sum(), END)
+    inner = np.ones(len(hashes), bool)
+    inner[np.cumsum(count) - 1] = False
+    hashes[inner] = words.hashes()
+    return count, hashes
+
+
 class Tokens:
-    """Words of some texts, each text closed by an end token, as places in a sorted vocabulary."""
-
-    def __init__(self, texts: pa.Array):
-        words = Words(texts, lower=True)
-        self.count = words.count + 1
-        self.first = np.cumsum(self.count) - self.count
-        self.text = np.repeat(np.arange(len(self.count)), self.count)
-        hashes = np.full(len(self.text), END)
-        inner = np.ones(len(self.text), bool)
-        inner[self.first + self.count - 1] = False
-        hashes[inner] = words.hashes()
-        self.vocabulary, self.word = np.unique(hashes, return_inverse=True)
+    """Tokens of some texts, as places in a vocabulary of ``size`` words."""
+
+    def __init__(self, count: np.ndarray, word: np.ndarray, size: int):
+        self.count, self.word, self.size = count, word, size
+        self.first = np.cumsum(count) - count
+        self.text = np.repeat(np.arange(len(count)), count)
 
     def before(self, values: np.ndarray, start: int) -> np.ndarray:
         """Each token's predecessor in ``values``; ``start`` at the beginning of a text."""
@@ -60,39 +65,41 @@ class Tokens:
 
 
 def corpus_counts(tokens: Tokens, fold: np.ndarray) -> dict[str, np.ndarray]:
-    """Per word: how often it occurs in texts to learn from, and its most frequent successor."""
-    size = len(tokens.vocabulary)
-    fold = fold[tokens.text]
+    """Per word: how often it occurs in texts to learn from, and its most frequent successor there."""
+    size, fold = tokens.size, fold[tokens.text]
     previous = tokens.before(tokens.word, size)
     usable = (previous < size) & (fold != HELD_OUT) & (fold != TUNING)
     pairs, hits = np.unique(previous[usable] * size + tokens.word[usable], return_counts=True)
     order = np.lexsort((hits, pairs // size))
     owner = pairs[order] // size
     top = order[np.append(owner[1:] != owner[:-1], True)] if len(order) else order
-    counts = {"word": tokens.vocabulary.view(np.int64),
-              "count": np.bincount(tokens.word[fold != HELD_OUT], minlength=size),
+    counts = {"count": np.bincount(tokens.word[fold != HELD_OUT], minlength=size),
               "successor": np.zeros(size, np.int64), "hits": np.zeros(size, np.int64),
               "seen": np.bincount(previous[usable], minlength=size)}
-    counts["successor"][pairs[top] // size] = counts["word"][pairs[top] % size]
+    counts["successor"][pairs[top] // size] = pairs[top] % size
     counts["hits"][pairs[top] // size] = hits[top]
     return counts
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per shard: its texts and what they tell about their words."""
-    def row(held: list[pa.RecordBatch], number: int) -> pa.RecordBatch:
-        table = pa.Table.from_batches(held).combine_chunks()
-        id_, fold, text = (table[c].combine_chunks() for c in ("id", "fold", "text"))
-        counts = corpus_counts(Tokens(text), np.asarray(fold))
-        columns = {"id": id_, "fold": fold, "text": text} | {c: pa.array(v) for c, v in counts.items()}
-        lists = [pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) for v in columns.values()]
+    """One row per shard: its texts as tokens, and what they tell about their words."""
+    def row(held: list[tuple], number: int) -> pa.RecordBatch:
+        ids, fold, n_bytes, count, hashes = zip(*held)
+        fold, n_bytes, count = map(np.concatenate, (fold, n_bytes, count))
+        vocabulary, word = np.unique(np.concatenate(hashes), return_inverse=True)
+        columns = {"id": pa.concat_arrays(ids), "fold": fold, "n_bytes": n_bytes, "n_tokens": count,
+                   "token": word.astype(np.int32), "word": vocabulary.view(np.int64)}
+        columns |= {c: v.astype(np.int32) for c, v in corpus_counts(Tokens(count, word, len(vocabulary)), fold).items()}
+        lists = [pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), pa.array(v)) for v in columns.values()]
         return pa.RecordBatch.from_arrays([pa.array([(TaskContext.get().partitionId() << 32) + number]), *lists],
                                           names=["shard", *columns])
 
     held, size, number = [], 0, 0
     for batch in chunks(batches, "text"):
-        held.append(batch)
-        size += batch.nbytes
+        text = batch.column("text")
+        n_bytes = np.asarray(pa.compute.binary_length(text), np.int64)
+        held.append((batch.column("id"), np.asarray(batch.column("fold")), n_bytes, *hashed_words(text)))
+        size += n_bytes.sum()
         if size >= SHARD_BYTES:
             yield row(held, number)
             held, size, number = [], 0, number + 1
@@ -138,74 +145,76 @@ def mixed(inputs: np.ndarray, gate: np.ndarray, answer: np.ndarray, tuning: np.n
 def log_scores(tokens: Tokens, fold: np.ndarray, known: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
     """Per text: log10 probability of the answers, and the words left to be coded by frequency.
 
-    ``known`` holds the corpus's counts for each word of the vocabulary.
+    ``known`` holds what the corpus tells about each word of the vocabulary; a
+    successor is a place in it, its size if outside, or -1 if there is none.
     """
-    size, word, n = len(tokens.vocabulary), tokens.word, len(tokens.word)
+    size, word, n = tokens.size, tokens.word, len(tokens.word)
     starts = np.zeros(n, bool)
     starts[tokens.first] = True
     previous = tokens.before(word, size)
-    one = tokens.text * (size + 1) + previous
-    two = one * (size + 1) + tokens.before(previous, size)
-
-    def last_time(order: np.ndarray, begins: np.ndarray) -> np.ndarray:
-        guess = np.full(n, -1)
-        guess[order[1:]] = np.where(begins[1:], -1, word[order[:-1]])
-        return guess
 
     def grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         order = np.argsort(keys, kind="stable")
         return order, np.append(True, keys[order][1:] != keys[order][:-1])
 
-    by_word, begins = grouped(one)
-    place = np.minimum(np.searchsorted(tokens.vocabulary, known["successor"].view(np.uint64)), size - 1)
-    absent = tokens.vocabulary[place] != known["successor"].view(np.uint64)
-    successor = np.append(np.where(known["seen"] == 0, -1, np.where(absent, size, place)), -1)[previous]
-    hits, seen = (np.append(known[c], 0)[previous] for c in ("hits", "seen"))
-    guesses = last_time(*grouped(two)), last_time(by_word, begins), successor
+    def last_time(order: np.ndarray, begins: np.ndarray) -> np.ndarray:
+        guess = np.full(n, -1, np.int32)
+        guess[order[1:]] = np.where(begins[1:], -1, word[order[:-1]])
+        return guess
+
+    context = tokens.text * (size + 1) + previous
+    by_word, begins = grouped(context)
+    successor = np.append(known["successor"], -1).astype(np.int32)[previous]
+    guesses = (last_time(*grouped(context * (size + 1) + tokens.before(previous, size))),
+               last_time(by_word, begins), successor)
+    del context
 
     logs, open_ = np.zeros(n), np.ones(n, bool)
     tuning = (fold == TUNING)[tokens.text]
     for number, guess in enumerate(guesses):
-        made = guess >= 0
-        answer = guess == word
+        made, answer = guess >= 0, guess == word
         asked = open_ & made
         for earlier in guesses[:number]:
             asked &= guess != earlier
         at = np.flatnonzero(asked)
         if len(at):
             in_text = (_so_far(answer, starts)[at] + 0.4) / (_so_far(made, starts)[at] + 1.5)
-            after_word = np.empty(n)
+            after_word = np.empty(n, np.float32)
             after_word[by_word] = (_so_far(answer[by_word], begins) + 0.4) / (_so_far(made[by_word], begins) + 1.0)
-            in_corpus = (np.where(guess == successor, hits, 0)[at] + 0.4) / (seen[at] + 1.0)
-            inputs = np.stack((np.ones(len(at)), *map(_stretch, (in_text, after_word[at], in_corpus))), axis=1)
-            hit = tokens.before(answer, 0)
-            gate = (hit.astype(np.int64) + (hit & tokens.before(hit, 0)))[at] + 3 * (guess == successor)[at]
+            agrees = (guess == successor)[at]
+            hits, seen = (np.append(known[c], 0)[previous[at]] for c in ("hits", "seen"))
+            in_corpus = (agrees * hits + 0.4) / (seen + 1.0)
+            inputs = np.ones((len(at), 4), np.float32)
+            for column, p in enumerate((in_text, after_word[at], in_corpus), 1):
+                inputs[:, column] = _stretch(p)
+            hit = tokens.before(answer, False)
+            gate = hit[at].astype(np.int64) + (hit & tokens.before(hit, False))[at] + 3 * agrees
             p = mixed(inputs, gate, answer[at], tuning[at])
             logs[at] += np.log10(np.where(answer[at], p, 1 - p))
         open_ &= ~(asked & answer)
-    count = known["count"][word]
-    frequency = np.log10(count + 0.5)
+    frequency = np.log10(known["count"] + 0.5)[word]
     total = lambda values: np.bincount(tokens.text, values, minlength=len(tokens.count))
-    return {"n_tokens": tokens.count, "n_known": total(count > 0).astype(np.int64), "frequency_logs": total(frequency),
+    return {"n_known": total((known["count"] > 0)[word]).astype(np.int64), "frequency_logs": total(frequency),
             "logs": total(logs + np.where(open_, frequency, 0)), "n_left": total(open_).astype(np.int64)}
 
 
-def _score(shard: pa.Table, known: pa.Table) -> pa.Table:
-    parts = []
-    words, first = np.unique(np.asarray(known["word"]).view(np.uint64), return_index=True)
-    new_words = int(np.asarray(known["new"])[first].sum())
-    for row in range(shard.num_rows):
-        id_, fold, text = (shard[c].slice(row, 1).combine_chunks().flatten() for c in ("id", "fold", "text"))
-        tokens = Tokens(text)
-        own = first[np.searchsorted(words, tokens.vocabulary)]
-        scores = log_scores(tokens, np.asarray(fold),
-                            {c: np.asarray(known[c])[own] for c in ("count", "successor", "hits", "seen")})
-        news = np.zeros(len(id_), np.int64)
-        news[0], new_words = new_words, 0
-        sizes = pa.compute.binary_length(text).cast(pa.int64())
-        parts.append(pa.table({"id": id_, "fold": fold, "n_bytes": sizes} | {c: pa.array(v) for c, v in scores.items()}
-                              | {"new_words": pa.array(news)}))
-    return pa.concat_tables(parts)
+def _score(shard: pa.Table, words: pa.Table) -> pa.Table:
+    """Scores of a shard's texts; ``words`` has a row for each word of its vocabulary."""
+    id_, fold, n_bytes, n_tokens, token = (shard[c].combine_chunks().flatten() for c in
+                                           ("id", "fold", "n_bytes", "n_tokens", "token"))
+    vocabulary = np.asarray(words["word"]).view(np.uint64)
+    order = np.argsort(vocabulary)
+    vocabulary = vocabulary[order]
+    known = {c: np.asarray(words[c])[order] for c in ("count", "hits", "seen", "successor")}
+    successor = known["successor"]
+    place = np.minimum(np.searchsorted(vocabulary, successor.view(np.uint64)), len(order) - 1)
+    known["successor"] = np.where(known["hits"] == 0, -1, np.where(vocabulary[place].view(np.int64) == successor, place, len(order)))
+    tokens = Tokens(np.asarray(n_tokens), np.asarray(token).astype(np.int64), len(order))
+    scores = log_scores(tokens, np.asarray(fold), known)
+    new_words = np.zeros(len(id_), np.int64)
+    new_words[0] = np.asarray(words["new"]).sum()
+    return pa.table({"id": id_, "fold": fold, "n_bytes": n_bytes, "n_tokens": n_tokens}
+                    | {c: pa.array(v) for c, v in scores.items()} | {"new_words": pa.array(new_words)})
 
 
 def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -226,15 +235,16 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                        F.expr(f"cast(crc32(cast(coalesce(cast(`{id_col}` as string), '') as binary)) % {FOLDS} as int)").alias("fold"),
                        F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     shards = tables.write(rows.mapInArrow(
-        _shards, f"shard long, id array<{kind}>, fold array<int>, text array<string>, word array<long>, "
-                 "count array<long>, successor array<long>, hits array<long>, seen array<long>"), "shards")
-    known = (shards.selectExpr("shard", "inline(arrays_zip(word, count, successor, hits, seen))")
+        _shards, f"shard long, id array<{kind}>, fold array<int>, n_bytes array<long>, n_tokens array<long>, token array<int>, "
+                 "word array<long>, count array<int>, successor array<int>, hits array<int>, seen array<int>"), "shards")
+    known = (shards.withColumn("successor", F.expr("transform(successor, place -> word[place])"))
+             .selectExpr("shard", "inline(arrays_zip(count, hits, seen, word, successor))")
              .selectExpr("shard", "word", "sum(count) over (partition by word) as count",
                          "max(struct(hits, seen, successor)) over (partition by word) as follows",
                          "min(shard) over (partition by word) as first_shard")
-             .selectExpr("shard", "word", "count", "follows.*", "count > 0 and shard = first_shard as new"))
+             .selectExpr("shard", "count > 0 and shard = first_shard as new", "count", "follows.*", "word"))
     scored = tables.write(
-        shards.select("shard", "id", "fold", "text").groupBy("shard").cogroup(known.groupBy("shard")).applyInArrow(
+        shards.select("shard", "id", "fold", "n_bytes", "n_tokens", "token").groupBy("shard").cogroup(known.groupBy("shard")).applyInArrow(
             _score, f"id {kind}, fold int, n_bytes long, n_tokens long, n_known long, frequency_logs double, "
                     "logs double, n_left long, new_words long"), "scores")
     tables.drop("shards")

@@ -51,10 +51,8 @@ def test_beats_frequency_on_held_out_texts(spark, mid_dir):
 
 def test_probabilities_of_all_next_words_sum_to_one_at_most():
     def score(*words):
-        tokens = object.__new__(model.Tokens)
-        tokens.vocabulary, tokens.word = np.arange(6, dtype=np.uint64), np.array(words)
-        tokens.count, tokens.first, tokens.text = np.array([len(words)]), np.array([0]), np.zeros(len(words), np.int64)
-        known = {"count": np.array([1, 1, 1, 1, 1, 0]), "successor": np.array([1, 3, 9, 0, 0, 0]),
+        tokens = model.Tokens(np.array([len(words)]), np.array(words), 6)
+        known = {"count": np.array([1, 1, 1, 1, 1, 0]), "successor": np.array([1, 3, 6, 0, 0, -1]),
                  "hits": np.array([5, 1, 1, 1, 0, 0]), "seen": np.array([6, 4, 1, 1, 0, 0])}
         found = model.log_scores(tokens, np.zeros(1, np.int64), known)
         return found["logs"][0] - found["n_left"][0] * math.log10(5 + 0.5 * 6)
