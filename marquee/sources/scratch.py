@@ -39,7 +39,7 @@ class StagedTables:
         self.written: set[str] = set()
 
     def write(self, df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{self.folder}/{name}")
+        df.write.option("compression", "zstd").parquet(f"{self.folder}/{name}")
         self.written.add(name)
         return self.spark.read.schema(df.schema).parquet(f"{self.folder}/{name}")
 
