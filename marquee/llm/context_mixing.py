@@ -34,6 +34,8 @@ FOLDS = 5
 #: Texts of this fold are scored only; of the others, one tunes the mixer and the rest supply contexts.
 HELD_OUT, TUNING = 1, 4
 END = np.uint64(1)
+#: Successors travel as the upper 40 bits of their hash, enough to find them among a shard's words.
+UPPER_BITS = -1 << 24
 FIRST_WEIGHTS = np.array([0.0, 0.3, 0.4, 0.3])
 TUNING_BATCH = 8192
 
@@ -208,7 +210,8 @@ def _score(shard: pa.Table, words: pa.Table) -> pa.Table:
     known = {c: np.asarray(words[c])[order] for c in ("count", "hits", "seen", "successor")}
     successor = known["successor"]
     place = np.minimum(np.searchsorted(vocabulary, successor.view(np.uint64)), len(order) - 1)
-    known["successor"] = np.where(known["hits"] == 0, -1, np.where(vocabulary[place].view(np.int64) == successor, place, len(order)))
+    upper = vocabulary[place].view(np.int64) & UPPER_BITS
+    known["successor"] = np.where(known["hits"] == 0, -1, np.where(upper == successor, place, len(order)))
     tokens = Tokens(np.asarray(n_tokens), np.asarray(token).astype(np.int64), len(order))
     scores = log_scores(tokens, np.asarray(fold), known)
     new_words = np.zeros(len(id_), np.int64)
@@ -237,7 +240,7 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     shards = tables.write(rows.mapInArrow(
         _shards, f"shard long, id array<{kind}>, fold array<int>, n_bytes array<long>, n_tokens array<long>, token array<int>, "
                  "word array<long>, count array<int>, successor array<int>, hits array<int>, seen array<int>"), "shards")
-    known = (shards.withColumn("successor", F.expr("transform(successor, place -> word[place])"))
+    known = (shards.withColumn("successor", F.expr(f"transform(successor, place -> word[place] & {UPPER_BITS})"))
              .selectExpr("shard", "inline(arrays_zip(count, hits, seen, word, successor))")
              .selectExpr("shard", "word", "sum(count) over (partition by word) as count",
                          "max(struct(hits, seen, successor)) over (partition by word) as follows",
