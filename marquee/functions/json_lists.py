@@ -2,9 +2,10 @@
 
 The exports hold JSON arrays of objects as text.  Parsing is schema-on-read
 with every field declared as a string, so ``18`` and ``"18"`` both read as the
-text ``18`` and are cast afterwards.  Text that is not a JSON array fails the
-job: ``from_json`` in FAILFAST mode rejects malformed text, and a non-null
-value whose ``json_array_length`` is null (empty text, a bare object) raises.
+text ``18`` and are cast afterwards.  ``from_json`` alone stops at the end of
+the first value and ignores what follows, so the text is parsed as a field of
+an object, and its elements are counted within an outer array: text after the
+array breaks one or the other.
 """
 
 from __future__ import annotations
@@ -13,12 +14,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def _framed(c: Column, element_schema: str, mode: str) -> tuple[Column, Column]:
+    """The parsed list, and whether the text is one value and nothing else."""
+    options = {"mode": mode, "allowSingleQuotes": "false"}
+    field = F.from_json(F.concat(F.lit('{"v":'), c, F.lit(',"end":1}')), f"v {element_schema}, end int", options)
+    outer = F.from_json(F.concat(F.lit("["), c, F.lit("]")), "array<string>", options)
+    return field["v"], F.coalesce((field["end"] == 1) & (F.size(outer) == 1), F.lit(False))
+
+
 def parse_list(col: Column | str, element_schema: str, what: str) -> Column:
-    """Parse a JSON array column, failing on text that is not an array."""
+    """Parse a JSON array column, failing on text that is not an array as a whole."""
     c = F.col(col) if isinstance(col, str) else col
-    parsed = F.from_json(c, element_schema, {"mode": "FAILFAST"})
+    parsed, whole = _framed(c, element_schema, "FAILFAST")
     return F.when(c.isNull(), F.lit(None)).when(
-        F.json_array_length(c).isNull(),
+        ~whole | parsed.isNull(),
         F.raise_error(F.concat(F.lit(f"{what} is not a JSON array: "), F.substring(c, 1, 200))),
     ).otherwise(parsed)
 
@@ -26,20 +35,8 @@ def parse_list(col: Column | str, element_schema: str, what: str) -> Column:
 def is_array_of_objects(col: Column | str) -> Column:
     """True when the text is, as a whole, a JSON array whose elements are all objects.
 
-    Used by the validation job, which must not fail on bad rows: the text is
-    parsed permissively as an array of maps; a scalar element, a truncated
-    or trailing-text value or a bare object give null or a length mismatch.
+    Used by the validation job, which must not fail on bad rows.
     """
     c = F.col(col) if isinstance(col, str) else col
-    trimmed = F.trim(c)
-    as_maps = F.from_json(c, "array<map<string,string>>", {"mode": "PERMISSIVE"})
-    # Re-serialising the parsed value and comparing element counts catches
-    # scalar elements (which parse to null entries).
-    length = F.json_array_length(c)
-    no_null_elements = F.coalesce(
-        F.forall(as_maps, lambda e: e.isNotNull()), F.lit(False))
-    return (
-        trimmed.startswith("[") & trimmed.endswith("]")
-        & length.isNotNull() & as_maps.isNotNull()
-        & (F.size(as_maps) == length) & no_null_elements
-    )
+    parsed, whole = _framed(c, "array<map<string,string>>", "PERMISSIVE")
+    return whole & F.coalesce(F.forall(parsed, lambda e: e.isNotNull()), F.lit(False))

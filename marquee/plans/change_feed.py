@@ -20,12 +20,11 @@ def _feed(spark: SparkSession, folder: str) -> DataFrame:
 def validate_movie_changes(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Quarantine of impossible change events: one row per change_id and broken rule.
 
-    With ``out``, valid events (one per change_id) are written to
-    ``out``/valid_changes and the quarantine to ``out``/change_quarantine.
+    Valid events (one per change_id) are written to ``out``/valid_changes and
+    the quarantine to ``out``/change_quarantine.
     """
     valid, quarantine = change_ops.split_events(_feed(spark, folder))
-    if out is None:
-        return quarantine
+    out = out or new_run_folder(spark, "validate-changes")
     write_table(change_ops.distinct_events(valid), out, "valid_changes")
     write_table(quarantine, out, "change_quarantine")
     return read_table(spark, out, "change_quarantine")
@@ -73,8 +72,7 @@ def movie_change_history(spark: SparkSession, folder: str, out: str | None = Non
         "movie_id", F.col("changed_at").alias("valid_from"), "valid_to",
         F.col("e.vote_count").alias("vote_count"), F.col("e.vote_average").alias("vote_average"),
         F.col("e.change_id").alias("change_id"))
-    if out is None:
-        return history
+    out = out or new_run_folder(spark, "vote-history")
     write_table(history, out, "vote_history")
     return read_table(spark, out, "vote_history")
 

@@ -33,11 +33,13 @@ def genre_year_summary(spark: SparkSession, folder: str) -> DataFrame:
 def language_genre_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Films and mean rating per original language and genre, with the genre's share.
 
+    Films without a release date are left out, as in :func:`genre_year_summary`.
     share_pct is taken over the per-(language, genre) aggregate, so the
     window sees one row per genre of a language.
     """
     cat = Catalog.read(spark, folder, with_credits=False)
-    rows = cat.genre_rows("movie_id", "original_language", "vote_average", "vote_count")
+    rows = cat.genre_rows("movie_id", "original_language", "vote_average", "vote_count", "release_date").where(
+        "release_date is not null")
     rated = F.when(F.col("vote_count") > 0, F.col("vote_average"))
     grouped = rows.groupBy("original_language", "genre_name").agg(
         F.count("*").alias("films"), mean_of(rated, 2, 6, scale=1).alias("avg_rating"))

@@ -10,6 +10,7 @@ from marquee.functions.json_lists import parse_list
 from marquee.operators import people as people_ops
 from marquee.plans.catalog import Catalog
 from marquee.schemas import CREW_ELEMENT
+from marquee.sources.scratch import new_run_folder
 from marquee.sources.tables import read_table, write_table
 
 MILLION = 1_000_000
@@ -22,8 +23,7 @@ def _one_row_per_film(movies: DataFrame) -> DataFrame:
 
 
 def _written(spark: SparkSession, df: DataFrame, out: str | None, name: str) -> DataFrame:
-    if out is None:
-        return df
+    out = out or new_run_folder(spark, name)
     write_table(df, out, name)
     return read_table(spark, out, name)
 

@@ -44,19 +44,17 @@ def derive_roi_profit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_genres(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """The genre lookup; with ``out``, inserted into ``out``/genres keeping existing ids."""
+    """The genre lookup, inserted into ``out``/genres keeping existing ids."""
     genres = genre_ops.build_genres(read_table(spark, folder, "movies"))
-    if out is None:
-        return genres
+    out = out or new_run_folder(spark, "genres")
     insert_new_keys(spark, genres, out, "genres", ["genre_id"])
     return read_table(spark, out, "genres")
 
 
 def build_movie_genres(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """The film-genre bridge; with ``out``, inserted keeping existing pairs."""
+    """The film-genre bridge, inserted into ``out``/movie_genres keeping existing pairs."""
     bridge = genre_ops.build_movie_genres(read_table(spark, folder, "movies"))
-    if out is None:
-        return bridge
+    out = out or new_run_folder(spark, "movie-genres")
     insert_new_keys(spark, bridge, out, "movie_genres", ["movie_id", "genre_id"])
     return read_table(spark, out, "movie_genres")
 
@@ -71,8 +69,7 @@ def movie_genre_facts(spark: SparkSession, folder: str, out: str | None = None)
     """The denormalised film-by-genre fact table the genre reports read."""
     raw = read_table(spark, folder, "movies")
     facts = genre_facts(cleaning.prepare_movies(raw), genre_ops.build_genres(raw))
-    if out is None:
-        return facts
+    out = out or new_run_folder(spark, "genre-facts")
     write_table(facts, out, "movie_genre_facts")
     return read_table(spark, out, "movie_genre_facts")
 

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.json_lists import is_array_of_objects
 from marquee.operators.genres import build_movie_genres
 from marquee.plans.catalog import Catalog
-from marquee.sources.tables import read_table
+from marquee.sources.scratch import new_run_folder
+from marquee.sources.tables import read_table, write_table
 
 
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,15 +123,20 @@ def clean_json_rows(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.where(ok)
 
 
-def validate_json_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """Quarantine of rows whose genre, cast or crew text is not a JSON array of objects."""
+def validate_json_columns(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Quarantine of rows whose genre, cast or crew text is not a JSON array of objects.
+
+    The quarantine is written to ``out``/json_quarantine; the rows that the
+    parsing jobs can take go to ``out``/movies and ``out``/credits.
+    """
+    out = out or new_run_folder(spark, "validate-json")
     tables = {"movies": read_table(spark, folder, "movies"),
               "credits": read_table(spark, folder, "credits")}
-    out = None
-    for table, column in JSON_CHECKED:
-        part = json_failures(tables[table], table, column)
-        out = part if out is None else out.unionByName(part)
-    return out
+    failures = [json_failures(tables[table], table, column) for table, column in JSON_CHECKED]
+    write_table(reduce(DataFrame.unionByName, failures), out, "json_quarantine")
+    for name, df in tables.items():
+        write_table(clean_json_rows(df, [c for t, c in JSON_CHECKED if t == name]), out, name)
+    return read_table(spark, out, "json_quarantine")
 
 
 def orphan_credits_check(spark: SparkSession, folder: str) -> DataFrame:

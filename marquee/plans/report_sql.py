@@ -306,7 +306,7 @@ LANGUAGE_GENRE_SUMMARY_SQL = with_catalog(f"""
 , g AS (
   SELECT original_language, genre_name, count(*) AS films,
          {mean('CASE WHEN vote_count > 0 THEN vote_average END', 2, 6, scale=1)} AS avg_rating
-  FROM gr GROUP BY 1, 2)
+  FROM gr WHERE release_date IS NOT NULL GROUP BY 1, 2)
 SELECT original_language, genre_name, films, avg_rating,
        {rdiv('films * 100', 'sum(films) OVER (PARTITION BY original_language)', 2, 7)} AS share_pct
 FROM g

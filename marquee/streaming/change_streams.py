@@ -50,11 +50,13 @@ def _run(query_builder, available_now: bool) -> StreamingQuery:
 
 
 def start_catalogue_upsert(changes: DataFrame, table_dir: str, checkpoint: str,
-                           available_now: bool = True) -> StreamingQuery:
+                           available_now: bool = True) -> tuple[StreamingQuery, StreamingQuery]:
     """Keep per-film latest field values and delete flags current; quarantine bad events.
 
     The state per film is the ``latest_per_film`` aggregate; every batch logs
     the films whose state changed.  Invalid events go to ``quarantine``.
+    Returns both queries, that of the films first; the job is only complete
+    when both have finished.
     """
     checked = changes.withColumn("_broken", change_ops.broken_rules(changes))
     valid = checked.where(F.size("_broken") == 0).drop("_broken")
@@ -69,10 +71,10 @@ def start_catalogue_upsert(changes: DataFrame, table_dir: str, checkpoint: str,
             "change_id", "movie_id", F.explode("_broken").alias("reason")).distinct()
         bad.write.mode("overwrite").parquet(f"{root}/quarantine/batch={batch_id}")
 
-    _run(checked.writeStream.foreachBatch(quarantine_sink)
-         .option("checkpointLocation", f"{checkpoint.rstrip('/')}/quarantine"), available_now)
+    quarantine = _run(checked.writeStream.foreachBatch(quarantine_sink)
+                      .option("checkpointLocation", f"{checkpoint.rstrip('/')}/quarantine"), available_now)
     return _run(latest.writeStream.outputMode("update").foreachBatch(sink)
-                .option("checkpointLocation", f"{checkpoint.rstrip('/')}/latest"), available_now)
+                .option("checkpointLocation", f"{checkpoint.rstrip('/')}/latest"), available_now), quarantine
 
 
 def current_catalogue(spark: SparkSession, movies: DataFrame, table_dir: str) -> DataFrame:
@@ -86,17 +88,17 @@ def current_catalogue(spark: SparkSession, movies: DataFrame, table_dir: str) ->
 
 def start_hourly_counts(changes: DataFrame, table_dir: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
-    """Distinct events and films per UTC hour of changed_at and change type.
+    """Distinct events per UTC hour of changed_at, change type and film.
 
-    Redelivered events are dropped by change_id (state keyed by change_id,
+    State and log hold one small row per film of an hour, so a busy hour
+    spreads over many tasks; :func:`hourly_counts` adds them up.  Redelivered events are dropped by change_id (state keyed by change_id,
     with no lateness cut-off, so late events still count in their own hour).
     """
     events = changes.dropDuplicates(["change_id"])
     counts = (
-        events.groupBy(F.window("changed_at", "1 hour").alias("w"), "change_type")
-        .agg(F.count("*").alias("events"), F.collect_set("movie_id").alias("_films"))
-        .select(F.col("w.start").alias("window_start"), "change_type", "events",
-                F.size("_films").cast("bigint").alias("movies"))
+        events.groupBy(F.window("changed_at", "1 hour").alias("w"), "change_type", "movie_id")
+        .agg(F.count("*").alias("events"))
+        .select(F.col("w.start").alias("window_start"), "change_type", "movie_id", "events")
     )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -106,6 +108,15 @@ def start_hourly_counts(changes: DataFrame, table_dir: str, checkpoint: str,
                 .option("checkpointLocation", checkpoint), available_now)
 
 
+def hourly_counts(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """Events and films per hour and change type, from the log of :func:`start_hourly_counts`."""
+    films = upsert_log.read_current(spark, table_dir, ["window_start", "change_type", "movie_id"])
+    if films is None:
+        return None
+    return films.groupBy("window_start", "change_type").agg(
+        F.sum("events").alias("events"), F.count("movie_id").alias("movies"))
+
+
 def start_vote_snapshot(changes: DataFrame, table_dir: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
     """Each film's latest vote count and rating from valid updates that carry votes.
@@ -129,11 +140,22 @@ def start_vote_snapshot(changes: DataFrame, table_dir: str, checkpoint: str,
                 .option("checkpointLocation", checkpoint), available_now)
 
 
-def run_to_end(query: StreamingQuery, timeout_seconds: int = 3600) -> None:
-    """Wait for an available-now query to consume everything, then surface errors."""
-    query.awaitTermination(timeout_seconds)
-    if query.exception() is not None:
-        raise query.exception()
+def run_to_end(*queries: StreamingQuery, timeout_seconds: float | None = None) -> None:
+    """Wait until available-now queries have consumed everything; errors of any are raised.
+
+    With a time limit, queries that have not finished by then are stopped and
+    the call fails, so unfinished results are never read as final.
+    """
+    try:
+        for query in queries:
+            if timeout_seconds is None:
+                query.awaitTermination()
+            elif not query.awaitTermination(timeout_seconds):
+                raise TimeoutError(f"stream {query.id} has not finished after {timeout_seconds} seconds")
+    finally:
+        for query in queries:
+            if query.isActive:
+                query.stop()
 
 
 def stream_movie_changes_upsert(spark: SparkSession, movies: DataFrame, feed_dir: str,
@@ -145,9 +167,7 @@ def stream_movie_changes_upsert(spark: SparkSession, movies: DataFrame, feed_dir
     gives the same rows from the log.
     """
     stream = read_change_stream(spark, feed_dir, files_per_batch)
-    run_to_end(start_catalogue_upsert(stream, f"{out}/catalogue", f"{out}/checkpoints"))
-    for q in spark.streams.active:
-        run_to_end(q)
+    run_to_end(*start_catalogue_upsert(stream, f"{out}/catalogue", f"{out}/checkpoints"))
     current_catalogue(spark, movies, f"{out}/catalogue").write.mode("overwrite").parquet(f"{out}/movies")
     return spark.read.parquet(f"{out}/movies")
 
@@ -157,7 +177,7 @@ def hourly_change_counts_stream(spark: SparkSession, feed_dir: str, out: str,
     """Consume the whole feed and return the hourly counts."""
     stream = read_change_stream(spark, feed_dir, files_per_batch)
     run_to_end(start_hourly_counts(stream, f"{out}/hourly", f"{out}/checkpoints/hourly"))
-    return upsert_log.read_current(spark, f"{out}/hourly", ["window_start", "change_type"])
+    return hourly_counts(spark, f"{out}/hourly")
 
 
 def current_vote_snapshot_stream(spark: SparkSession, feed_dir: str, out: str,

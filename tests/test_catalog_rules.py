@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import datetime as dt
 from decimal import Decimal
 
@@ -9,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee.operators.cleaning import derive_roi_profit
-from marquee.plans import advanced, business, exploratory, prepare, quality
+from marquee.plans import genre_reports, advanced, business, exploratory, prepare, quality
 
 MONEY = [  # movie_id, budget, revenue, expected roi, expected profit
     (1, 1000000, 10000000, "10.0000", 9000000),
@@ -165,3 +167,14 @@ def test_text_fill_keeps_blank_strings(spark, movies_of, table_folder):
     r = prepare.clean_movies(spark, folder).first()
     assert (r.overview, r.tagline, r.homepage) == ("", "  ", "")
     assert quality.null_zero_audit(spark, folder).first().null_overview == 1
+
+
+def test_written_tables_of_validation_and_undated_films(spark, movies_of, credits_of, table_folder, tmp_path):
+    drama = '[{"id": 18, "name": "Drama"}]'
+    movies = movies_of([{"movie_id": 1, "genres_raw": drama, "original_language": "en", "release_date": date(2001, 1, 1)},
+                        {"movie_id": 2, "genres_raw": drama, "original_language": "en"}, {"movie_id": 3, "genres_raw": "[1]"}])
+    folder = table_folder(movies=movies, credits=credits_of([{"movie_id": 1}]))
+    quality.validate_json_columns(spark, folder, str(tmp_path / "out"))
+    clean = str(tmp_path / "out")
+    assert {r.movie_id for r in spark.read.parquet(f"{clean}/movies.parquet").collect()} == {1, 2}
+    assert [r.films for r in genre_reports.language_genre_summary(spark, clean).collect()] == [1]
