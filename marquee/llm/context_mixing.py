@@ -29,7 +29,7 @@ from marquee.session import ship_package
 from marquee.sources.scratch import StagedTables
 from marquee.sources.tables import read_table
 
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 9 << 20
 FOLDS = 5
 #: Texts of this fold are scored only; of the others, one tunes the mixer and the rest supply contexts.
 HELD_OUT, TUNING = 1, 4
