@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 import datetime as dt
 from decimal import Decimal
 
@@ -11,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee.operators.cleaning import derive_roi_profit
-from marquee.plans import genre_reports, advanced, business, exploratory, prepare, quality
+from marquee.plans import advanced, business, exploratory, genre_reports, prepare, quality
 
 MONEY = [  # movie_id, budget, revenue, expected roi, expected profit
     (1, 1000000, 10000000, "10.0000", 9000000),
@@ -171,7 +169,7 @@ def test_text_fill_keeps_blank_strings(spark, movies_of, table_folder):
 
 def test_written_tables_of_validation_and_undated_films(spark, movies_of, credits_of, table_folder, tmp_path):
     drama = '[{"id": 18, "name": "Drama"}]'
-    movies = movies_of([{"movie_id": 1, "genres_raw": drama, "original_language": "en", "release_date": date(2001, 1, 1)},
+    movies = movies_of([{"movie_id": 1, "genres_raw": drama, "original_language": "en", "release_date": dt.date(2001, 1, 1)},
                         {"movie_id": 2, "genres_raw": drama, "original_language": "en"}, {"movie_id": 3, "genres_raw": "[1]"}])
     folder = table_folder(movies=movies, credits=credits_of([{"movie_id": 1}]))
     quality.validate_json_columns(spark, folder, str(tmp_path / "out"))
