@@ -2,15 +2,16 @@
 
 Each word is coded as a few yes/no questions, "is it what followed this
 context last time?", and by its frequency in the corpus if all are answered
-no.  The contexts, hashed, are the last two words in the same text, the last
-word in the same text, and the last word anywhere in the corpus.  Several
+no.  The contexts, hashed, are the last two words and the last word, each in
+the same text and anywhere in the corpus.  Several
 predictors estimate each answer; a logistic mixer weighs them with weights
 chosen by the recent answers and learned online, and a last step corrects the
 mixed probability by how often such a probability came true.
 
-Documents are handled in shards of a few megabytes.  A shard sends the words it
-holds, with its own counts, and gets back what the whole corpus knows of them,
-so that no task needs the corpus's vocabulary, however large it grows.
+Documents are handled in shards of a few megabytes.  What follows each context
+is counted over the whole corpus; a shard gets back the sums for the words and
+contexts it holds, so that no task needs the corpus's vocabulary, however large
+it grows.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.words import Words, chunks
+from marquee.llm.words import Words, chunks, mix
 from marquee.session import ship_package
 from marquee.sources.scratch import StagedTables
 from marquee.sources.tables import read_table
@@ -36,7 +37,8 @@ HELD_OUT, TUNING = 1, 4
 END = np.uint64(1)
 #: Successors travel as the upper 40 bits of their hash, enough to find them among a shard's words.
 UPPER_BITS = -1 << 24
-FIRST_WEIGHTS = np.array([0.0, 0.3, 0.4, 0.3])
+FIRST_WEIGHTS = np.array([0.0, 0.2, 0.3, 0.2, 0.3])
+ROWS_AT_ONCE = 1 << 17
 TUNING_BATCH = 8192
 
 
@@ -66,32 +68,59 @@ class Tokens:
         return shifted
 
 
-def corpus_counts(tokens: Tokens, fold: np.ndarray) -> dict[str, np.ndarray]:
-    """Per word: how often it occurs in texts to learn from, and its most frequent successor there."""
-    size, fold = tokens.size, fold[tokens.text]
-    previous = tokens.before(tokens.word, size)
-    usable = (previous < size) & (fold != HELD_OUT) & (fold != TUNING)
-    pairs, hits = np.unique(previous[usable] * size + tokens.word[usable], return_counts=True)
-    order = np.lexsort((hits, pairs // size))
-    owner = pairs[order] // size
-    top = order[np.append(owner[1:] != owner[:-1], True)] if len(order) else order
-    counts = {"count": np.bincount(tokens.word[fold != HELD_OUT], minlength=size),
-              "successor": np.zeros(size, np.int64), "hits": np.zeros(size, np.int64),
-              "seen": np.bincount(previous[usable], minlength=size)}
-    counts["successor"][pairs[top] // size] = pairs[top] % size
-    counts["hits"][pairs[top] // size] = hits[top]
-    return counts
+def corpus_contexts(tokens: Tokens, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the last word and of the last two before each token; 0 where the text has fewer."""
+    words = np.append(vocabulary, np.uint64(0))
+    previous = tokens.before(tokens.word, tokens.size)
+    last, earlier = words[previous], words[tokens.before(previous, tokens.size)]
+    return last, np.where(earlier != 0, mix(earlier) ^ last, np.uint64(0))
+
+
+def _stored_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, Tokens, np.ndarray]]:
+    """Number, fold of each token, tokens and vocabulary of each stored shard."""
+    for batch in batches:
+        for i, shard in enumerate(batch.column("shard").to_pylist()):
+            fold, count, token, word = (np.asarray(batch.column(c)[i].values) for c in ("fold", "n_tokens", "token", "word"))
+            tokens = Tokens(count, token.astype(np.int64), len(word))
+            yield shard, fold[tokens.text], tokens, word.view(np.uint64)
+
+
+def _in_pieces(columns: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    batch = pa.RecordBatch.from_arrays([pa.array(v) for v in columns.values()], names=list(columns))
+    for start in range(0, len(batch), ROWS_AT_ONCE):
+        yield batch.slice(start, ROWS_AT_ONCE)
+
+
+def _followers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each word follows each context in a shard's texts to learn from."""
+    for _, fold, tokens, vocabulary in _stored_tokens(batches):
+        usable = (fold != HELD_OUT) & (fold != TUNING)
+        following = vocabulary[tokens.word]
+        for context in corpus_contexts(tokens, vocabulary):
+            at = np.flatnonzero(usable & (context != 0))
+            _, one, hits = np.unique(mix(context[at]) ^ following[at], return_index=True, return_counts=True)
+            yield from _in_pieces({"context": context[at[one]].view(np.int64),
+                                   "successor": following[at[one]].view(np.int64) & UPPER_BITS, "hits": hits})
+
+
+def _asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The contexts that a shard's texts hold."""
+    for shard, _, tokens, vocabulary in _stored_tokens(batches):
+        for context in corpus_contexts(tokens, vocabulary):
+            context = np.unique(context[context != 0]).view(np.int64)
+            yield from _in_pieces({"shard": np.full(len(context), shard), "word": context})
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per shard: its texts as tokens, and what they tell about their words."""
+    """One row per shard: its texts as tokens, and how often each word occurs outside the held-out ones."""
     def row(held: list[tuple], number: int) -> pa.RecordBatch:
         ids, fold, n_bytes, count, hashes = zip(*held)
         fold, n_bytes, count = map(np.concatenate, (fold, n_bytes, count))
         vocabulary, word = np.unique(np.concatenate(hashes), return_inverse=True)
         columns = {"id": pa.concat_arrays(ids), "fold": fold, "n_bytes": n_bytes, "n_tokens": count,
                    "token": word.astype(np.int32), "word": vocabulary.view(np.int64)}
-        columns |= {c: v.astype(np.int32) for c, v in corpus_counts(Tokens(count, word, len(vocabulary)), fold).items()}
+        learned = np.repeat(fold != HELD_OUT, count)
+        columns["count"] = np.bincount(word[learned], minlength=len(vocabulary)).astype(np.int32)
         lists = [pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), pa.array(v)) for v in columns.values()]
         return pa.RecordBatch.from_arrays([pa.array([(TaskContext.get().partitionId() << 32) + number]), *lists],
                                           names=["shard", *columns])
@@ -144,13 +173,17 @@ def mixed(inputs: np.ndarray, gate: np.ndarray, answer: np.ndarray, tuning: np.n
     return np.clip((came_true[step] + 50 * p) / (asked[step] + 50), 1e-5, 1 - 1e-4)
 
 
-def log_scores(tokens: Tokens, fold: np.ndarray, known: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+def log_scores(tokens: Tokens, fold: np.ndarray, known: dict[str, np.ndarray],
+               after_two: dict[str, np.ndarray] | None = None) -> dict[str, np.ndarray]:
     """Per text: log10 probability of the answers, and the words left to be coded by frequency.
 
     ``known`` holds what the corpus tells about each word of the vocabulary; a
     successor is a place in it, its size if outside, or -1 if there is none.
+    ``after_two`` holds successor, hits and seen for the two words before each token.
     """
     size, word, n = tokens.size, tokens.word, len(tokens.word)
+    if after_two is None:
+        after_two = {"successor": np.full(n, -1), "hits": np.zeros(n, np.int64), "seen": np.zeros(n, np.int64)}
     starts = np.zeros(n, bool)
     starts[tokens.first] = True
     previous = tokens.before(word, size)
@@ -167,7 +200,8 @@ def log_scores(tokens: Tokens, fold: np.ndarray, known: dict[str, np.ndarray]) -
     context = tokens.text * (size + 1) + previous
     by_word, begins = grouped(context)
     successor = np.append(known["successor"], -1).astype(np.int32)[previous]
-    guesses = (last_time(*grouped(context * (size + 1) + tokens.before(previous, size))),
+    likeliest = after_two["successor"].astype(np.int32)
+    guesses = (last_time(*grouped(context * (size + 1) + tokens.before(previous, size))), likeliest,
                last_time(by_word, begins), successor)
     del context
 
@@ -186,8 +220,9 @@ def log_scores(tokens: Tokens, fold: np.ndarray, known: dict[str, np.ndarray]) -
             agrees = (guess == successor)[at]
             hits, seen = (np.append(known[c], 0)[previous[at]] for c in ("hits", "seen"))
             in_corpus = (agrees * hits + 0.4) / (seen + 1.0)
-            inputs = np.ones((len(at), 4), np.float32)
-            for column, p in enumerate((in_text, after_word[at], in_corpus), 1):
+            after_both = ((guess == likeliest)[at] * after_two["hits"][at] + 0.4) / (after_two["seen"][at] + 0.8)
+            inputs = np.ones((len(at), len(FIRST_WEIGHTS)), np.float32)
+            for column, p in enumerate((in_text, after_word[at], in_corpus, after_both), 1):
                 inputs[:, column] = _stretch(p)
             hit = tokens.before(answer, False)
             gate = hit[at].astype(np.int64) + (hit & tokens.before(hit, False))[at] + 3 * agrees
@@ -200,26 +235,60 @@ def log_scores(tokens: Tokens, fold: np.ndarray, known: dict[str, np.ndarray]) -
             "logs": total(logs + np.where(open_, frequency, 0)), "n_left": total(open_).astype(np.int64)}
 
 
+def _found(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of ``wanted`` in the sorted ``keys``, and whether they are there."""
+    if not len(keys):
+        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
+    place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return place, keys[place] == wanted
+
+
 def _score(shard: pa.Table, words: pa.Table) -> pa.Table:
-    """Scores of a shard's texts; ``words`` has a row for each word of its vocabulary."""
+    """Scores of a shard's texts; ``words`` has a row for each word of its vocabulary, and one without
+    a count for each context that the corpus knows."""
     id_, fold, n_bytes, n_tokens, token = (shard[c].combine_chunks().flatten() for c in
                                            ("id", "fold", "n_bytes", "n_tokens", "token"))
+    is_word = words["count"].is_valid()
+    contexts, words = words.filter(pa.compute.invert(is_word)), words.filter(is_word)
     vocabulary = np.asarray(words["word"]).view(np.uint64)
     order = np.argsort(vocabulary)
     vocabulary = vocabulary[order]
-    known = {c: np.asarray(words[c])[order] for c in ("count", "hits", "seen", "successor")}
-    successor = known["successor"]
-    place = np.minimum(np.searchsorted(vocabulary, successor.view(np.uint64)), len(order) - 1)
-    upper = vocabulary[place].view(np.int64) & UPPER_BITS
-    known["successor"] = np.where(known["hits"] == 0, -1, np.where(upper == successor, place, len(order)))
     tokens = Tokens(np.asarray(n_tokens), np.asarray(token).astype(np.int64), len(order))
-    scores = log_scores(tokens, np.asarray(fold), known)
+
+    keys = np.asarray(contexts["word"]).view(np.uint64)
+    by_key = np.argsort(keys)
+    keys = keys[by_key]
+    hits, seen, successor = (np.asarray(contexts[c])[by_key] for c in ("hits", "seen", "successor"))
+    place = np.minimum(np.searchsorted(vocabulary, successor.view(np.uint64)), len(order) - 1)
+    successor = np.where(vocabulary[place].view(np.int64) & UPPER_BITS == successor, place, len(order))
+
+    def follows(wanted: np.ndarray) -> dict[str, np.ndarray]:
+        place, there = _found(keys, wanted)
+        values = {"successor": np.full(len(wanted), -1), "hits": np.zeros(len(wanted), np.int64),
+                  "seen": np.zeros(len(wanted), np.int64)}
+        for name, column in (("successor", successor), ("hits", hits), ("seen", seen)):
+            values[name][there] = column[place[there]]
+        return values
+
+    known = {"count": np.asarray(words["count"])[order]} | follows(vocabulary)
+    scores = log_scores(tokens, np.asarray(fold), known, follows(corpus_contexts(tokens, vocabulary)[1]))
     new_words = np.zeros(len(id_), np.int64)
     new_words[0] = np.asarray(words["new"]).sum()
     return pa.table({"id": id_, "fold": fold, "n_bytes": n_bytes, "n_tokens": n_tokens}
                     | {c: pa.array(v) for c, v in scores.items()} | {"new_words": pa.array(new_words)})
 
 
+def corpus_followers(shards: DataFrame) -> DataFrame:
+    """Per context: its most frequent successor in the whole corpus, how often that and how often any word followed.
+
+    Summed by context and successor first, so that a context with very many successors is spread over tasks.
+    """
+    return (shards.mapInArrow(_followers, "context long, successor long, hits long")
+            .groupBy("context", "successor").agg(F.sum("hits").alias("hits"))
+            .groupBy("context").agg(F.sum("hits").alias("seen"), F.max(F.struct("hits", "successor")).alias("top"))
+            .select("context", "seen", "top.hits", "top.successor"))
+
+
 def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score every text by a model of the texts outside the held-out fold.
 
@@ -239,13 +308,17 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                        F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     shards = tables.write(rows.mapInArrow(
         _shards, f"shard long, id array<{kind}>, fold array<int>, n_bytes array<long>, n_tokens array<long>, token array<int>, "
-                 "word array<long>, count array<int>, successor array<int>, hits array<int>, seen array<int>"), "shards")
-    known = (shards.withColumn("successor", F.expr(f"transform(successor, place -> word[place] & {UPPER_BITS})"))
-             .selectExpr("shard", "inline(arrays_zip(count, hits, seen, word, successor))")
+                 "word array<long>, count array<int>"), "shards")
+    stored = shards.select("shard", "fold", "n_tokens", "token", "word")
+    contexts = (stored.mapInArrow(_asked, "shard long, word long").join(corpus_followers(stored), F.col("word") == F.col("context"))
+                .selectExpr("shard", "false as new", "cast(null as long) as count", "word", "hits", "seen", "successor"))
+    zero = "cast(0 as long)"
+    words = (shards.selectExpr("shard", "inline(arrays_zip(count, word))")
              .selectExpr("shard", "word", "sum(count) over (partition by word) as count",
-                         "max(struct(hits, seen, successor)) over (partition by word) as follows",
                          "min(shard) over (partition by word) as first_shard")
-             .selectExpr("shard", "count > 0 and shard = first_shard as new", "count", "follows.*", "word"))
+             .selectExpr("shard", "count > 0 and shard = first_shard as new", "count", "word",
+                         f"{zero} as hits", f"{zero} as seen", f"{zero} as successor"))
+    known = contexts.unionByName(words)
     scored = tables.write(
         shards.select("shard", "id", "fold", "n_bytes", "n_tokens", "token").groupBy("shard").cogroup(known.groupBy("shard")).applyInArrow(
             _score, f"id {kind}, fold int, n_bytes long, n_tokens long, n_known long, frequency_logs double, "

@@ -62,3 +62,13 @@ def test_probabilities_of_all_next_words_sum_to_one_at_most():
         past = rng.choice(6, length, p=[0.3, 0.3, 0.2, 0.1, 0.05, 0.05])
         total = sum(10 ** (score(*past, word) - score(*past)) for word in range(6))
         assert 0.3 < total <= 1 + 1e-9
+
+
+def test_followers_are_summed_over_all_shards(spark):
+    """Every shard's own favourite after "a b" is another word than the corpus's."""
+    vocabulary = lambda i: [word << 40 for word in (101, 102, 103, 200 + i)]
+    text = [0, 1, 3, 0, 1, 3, 0, 1, 3, 0, 1, 2, 0, 1, 2]
+    shards = spark.createDataFrame([(i, [0], [len(text)], text, vocabulary(i)) for i in range(6)],
+                                   "shard long, fold array<int>, n_tokens array<long>, token array<int>, word array<long>")
+    found = [(r.hits, r.seen) for r in model.corpus_followers(shards).collect()]
+    assert found.count((12, 30)) == 2
