@@ -44,8 +44,9 @@ def find_secrets(docs: DataFrame, owner_col: str, repository_col: str, id_col: s
     by start with start, end (code points, end exclusive), kind (position in
     KINDS), owners and repositories (distinct holders of the value in all
     texts; null holders do not count) and live.  A value held by
-    ``example_owners`` owners or ``example_repositories`` repositories is a
-    copied example and not live.  A null text counts as empty.
+    ``example_owners`` owners, or by two owners in ``example_repositories``
+    repositories, is a copied example and not live; one owner's value stays
+    live however often it is repeated.  A null text counts as empty.
     """
     tables = StagedTables(docs.sparkSession, "secrets")
     frame = docs.select(F.col(id_col).alias("id"), F.col(owner_col).cast("string").alias("owner"),
@@ -74,7 +75,8 @@ def find_secrets(docs: DataFrame, owner_col: str, repository_col: str, id_col: s
                .agg(F.count("repository").alias("repositories"))
                .groupBy("secret").agg(F.count("owner").alias("owners"), F.sum("repositories").alias("repositories")))
     judged = spans.join(holders, "secret").withColumn(
-        "live", (F.col("owners") < example_owners) & (F.col("repositories") < example_repositories))
+        "live", (F.col("owners") < example_owners)
+        & ((F.col("owners") < 2) | (F.col("repositories") < example_repositories)))
     judged = judged.where((F.col("kind") < BASE_KINDS) | F.col("live"))
     per_row = judged.groupBy("row").agg(F.array_sort(F.collect_list(
         F.struct("start", "kind", "end", "owners", "repositories", "live"))).alias("secrets"))

@@ -48,3 +48,11 @@ def test_ownership_and_redaction(spark):
     want = [r for r in rows if r[0] != 7] + [(7, "é [secret] mid [secret]", "s1", 23)]
     assert clean == sorted(want, key=str)
     assert secrets.redact_live(docs.where("false")).count() == 0
+
+
+def test_one_owners_secret_is_live_however_often_it_is_repeated(spark):
+    footer, opaque, two = "token=footervalue1234", "Hb5Nq8Xs2Ty7Lk4Vd9Wm", "token=sharedvalue1234"
+    rows = [(i, f"{footer} {opaque}", "s1", 0) for i in range(30)] + [(100 + i, two, f"s{i % 2}", 0) for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long")
+    clean = {r.doc_id: r.text for r in secrets.redact_live(docs).collect()}
+    assert clean == {i: "[secret] [secret]" if i < 100 else two for i, *_ in rows}
