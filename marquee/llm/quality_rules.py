@@ -4,13 +4,19 @@ Each rule measures something that grows as a text gets worse.  Per stratum
 (language), rated good documents set the cutoff: the strictest one for which an
 exact binomial bound still promises that at most a small share of all good
 documents lies above it.  The promise holds for all rules and strata at once
-(Bonferroni), and a stratum with too few ratings gets no cutoff.
+(Bonferroni).
+
+A stratum with too few ratings for a cutoff per rule gets one for all rules
+together: how common a document's most unusual value must be among the
+stratum's documents.  That takes a fifth of the ratings.  Strata with still
+fewer are calibrated together, and the promise is then about their good
+documents as a whole, or about those of all strata if even they have too few.
 """
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -107,13 +113,50 @@ def cutoffs(histogram: list[tuple], share: float, doubt: float) -> dict[tuple, i
     return found
 
 
+def commonness(histogram: list[tuple]) -> dict[str | None, dict[str, list[int]]]:
+    """By stratum and rule, for each value: millionths of the documents that have it or a greater one.
+
+    From rows (stratum, rule, value, documents).
+    """
+    counts = defaultdict(lambda: {r: np.zeros(1001, np.int64) for r in RULES})
+    for stratum, rule, value, count in histogram:
+        counts[stratum][rule][value] = count
+    return {stratum: {r: (-(-1_000_000 * np.cumsum(c[::-1])[::-1] // c.sum())).tolist() for r, c in by_rule.items()}
+            for stratum, by_rule in counts.items()}
+
+
+def joint_cutoffs(histogram: list[tuple], strata: list, share: float, doubt: float) -> dict[str | None, int]:
+    """How common a document of each of ``strata`` must be, from rows (stratum, commonness, good documents) of all strata."""
+    rated = defaultdict(Counter)
+    for stratum, common, count in histogram:
+        rated[stratum][common] += count
+
+    def least(group) -> int | None:
+        values = sum((rated[s] for s in group), Counter())
+        room = allowed_above(values.total(), share, doubt)
+        if room >= 0:
+            for common, count in sorted(values.items()):
+                room -= count
+                if room < 0:
+                    return common
+        return None
+
+    found = {s: least([s]) for s in strata}
+    few = [s for s in strata if found[s] is None]
+    pooled = least(few)
+    if pooled is None:
+        pooled = least(list(rated))
+    return {s: c for s, c in (found | dict.fromkeys(few, pooled)).items() if c is not None}
+
+
 def apply_rules(docs: DataFrame, good: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 stratum_col: str = "lang", share: float = 0.02, doubt: float = 0.05) -> DataFrame:
     """Counts of every document and whether the rules pass it.
 
     ``good`` holds the ids of documents rated good.  With a probability of
     ``1 - doubt``, the rules reject at most ``share`` of the good documents of
-    every stratum.  One row per input row: ``id_col``, COUNTS and ``passed``.
+    every stratum, or of several strata as a whole where each has too few
+    ratings.  One row per input row: ``id_col``, COUNTS and ``passed``.
     Null texts count as empty; null strata form a stratum of their own.
     """
     spark = docs.sparkSession
@@ -124,17 +167,34 @@ def apply_rules(docs: DataFrame, good: DataFrame, id_col: str = "doc_id", text_c
     counted = StagedTables(spark, "quality-rules").write(source.mapInArrow(
         _count, f"id {kind}, stratum string, " + ", ".join(f"{c} long" for c in COUNTS)), "counts")
     values = counted.select("*", *[F.expr(f"cast({e} as int)").alias(r) for r, e in RULES.items()])
-    histogram = (values.join(good.select(F.col(id_col).alias("id")).distinct(), "id")
-                 .select("stratum", F.explode(F.create_map(*[x for r in RULES for x in (F.lit(r), F.col(r))])).alias("rule", "value"))
-                 .groupBy("stratum", "rule", "value").count().collect())
+    rated = values.join(good.select(F.col(id_col).alias("id")).distinct(), "id")
+
+    def histogram(rows: DataFrame) -> list[tuple]:
+        return [tuple(r) for r in rows.select(
+            "stratum", F.explode(F.create_map(*[x for r in RULES for x in (F.lit(r), F.col(r))])).alias("rule", "value"))
+            .groupBy("stratum", "rule", "value").count().collect()]
+
+    tails = commonness(histogram(values))
     limits = defaultdict(dict)
-    for (stratum, rule), value in cutoffs([tuple(r) for r in histogram], share, doubt).items():
+    # the doubt is shared out over all strata, those without ratings too
+    by_rule = histogram(rated)
+    doubt_each = doubt / max(len(tails), 1)
+    for (stratum, rule), value in cutoffs(by_rule, share, doubt_each * len({s for s, *_ in by_rule})).items():
         limits[stratum][rule] = value
-    table = spark.createDataFrame([(s, *[rules.get(r) for r in RULES]) for s, rules in limits.items()],
-                                  "for_stratum string, " + ", ".join(f"most_{r} int" for r in RULES))
-    passed = " and ".join(f"coalesce({r} <= most_{r}, true)" for r in RULES)
-    return (values.join(F.broadcast(table), F.col("stratum").eqNullSafe(F.col("for_stratum")), "left")
-            .select(F.col("id").alias(id_col), *COUNTS, F.expr(passed).alias("passed")))
+
+    def with_tails(rows: DataFrame, least: dict) -> DataFrame:
+        table = spark.createDataFrame(
+            [(s, least.get(s), *[limits[s].get(r) for r in RULES], *[tails[s][r] for r in RULES]) for s in tails],
+            "for_stratum string, least_common int, " + ", ".join(f"most_{r} int" for r in RULES) + ", "
+            + ", ".join(f"tail_{r} array<int>" for r in RULES))
+        return (rows.join(F.broadcast(table), F.col("stratum").eqNullSafe(F.col("for_stratum")), "left")
+                .withColumn("common", F.least(*[F.get(f"tail_{r}", F.col(r)) for r in RULES])))
+
+    few = [s for s in tails if not limits[s]]
+    least = joint_cutoffs([tuple(r) for r in with_tails(rated, {}).groupBy("stratum", "common").count().collect()],
+                          few, share, doubt_each) if few else {}
+    passed = " and ".join(["coalesce(common >= least_common, true)", *[f"coalesce({r} <= most_{r}, true)" for r in RULES]])
+    return with_tails(values, least).select(F.col("id").alias(id_col), *COUNTS, F.expr(passed).alias("passed"))
 
 
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:

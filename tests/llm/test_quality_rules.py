@@ -57,3 +57,25 @@ def test_verdicts_on_odd_rows(spark, table_folder):
     assert all(kept[i] for i in range(3000)) and not kept[9000] and kept[9001] and not kept[9002] and not kept[None]
     empty = spark.createDataFrame([], "doc_id long, text string, lang string")
     assert rules.apply_rules(empty, empty).count() == 0
+
+
+def test_strata_with_few_ratings_get_a_cutoff(spark):
+    # invented texts: 300 good ones suffice for a cutoff of their own, 100 only together with others
+    good = "plain words that say one thing after another and never come back to what was said before in any of them"
+    rows = [(1000 * k + i, f"{good} {'X' * (i % 7)}", lang) for k, (lang, n) in enumerate((("de", 300), ("fr", 100), ("es", 150))) for i in range(n)]
+    bad = [(1000 * k + 999, good.upper(), lang) for k, lang in enumerate(("de", "fr", "es"))]
+    docs = spark.createDataFrame(rows + bad, "doc_id long, text string, lang string")
+    rated = spark.createDataFrame([(i,) for i, *_ in rows], "doc_id long")
+    passed = {r.doc_id: r.passed for r in rules.apply_rules(docs, rated).collect()}
+    assert not any(passed[i] for i, *_ in bad) and all(passed[i] for i, *_ in rows)
+
+
+def test_joint_cutoffs_keep_their_promise():
+    rng = np.random.default_rng(6)
+    broken = 0
+    for _ in range(200):
+        values = rng.integers(1, 1_000_001, 400)
+        least = rules.joint_cutoffs([("s", int(v), 1) for v in values], ["s"], 0.02, 0.05)["s"]
+        broken += (least - 1) / 1_000_000 > 0.02
+    assert broken <= 20
+    assert rules.joint_cutoffs([("s", 5, 10)], ["s"], 0.02, 0.05) == {}
