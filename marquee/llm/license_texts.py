@@ -12,13 +12,24 @@ _GNU_PROGRAM = (
     "published by the Free Software Foundation, either version {version} of the License, or (at your option) any "
     "later version.")
 
+_CC_ACCEPTED = (
+    "By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and conditions "
+    'of this Creative Commons {name} 4.0 International Public License ("Public License").')
+
 LICENSE_PASSAGES = {
+    "LicenseRef-All-Rights-Reserved": [
+        "All rights reserved.",
+    ],
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
         "Released under the Apache License 2.0.",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
         "compliance with the License. You may obtain a copy of the License at "
         "http://www.apache.org/licenses/LICENSE-2.0",
+        "Subject to the terms and conditions of this License, each Contributor hereby grants to You a perpetual, "
+        "worldwide, non-exclusive, no-charge, royalty-free, irrevocable copyright license to reproduce, prepare "
+        "Derivative Works of, publicly display, publicly perform, sublicense, and distribute the Work and such "
+        "Derivative Works in Source or Object form.",
     ],
     "MIT": [
         "Released under the MIT License.",
@@ -48,33 +59,51 @@ LICENSE_PASSAGES = {
     "GPL-2.0": [
         "This work is licensed under the GNU General Public License, version 2.",
         _GNU_PROGRAM.format(name="General Public License", version=2),
+        "You may copy and distribute verbatim copies of the Program's source code as you receive it, in any medium, "
+        "provided that you conspicuously and appropriately publish on each copy an appropriate copyright notice and "
+        "disclaimer of warranty; keep intact all the notices that refer to this License and to the absence of any "
+        "warranty; and give any other recipients of the Program a copy of this License along with the Program.",
     ],
     "GPL-3.0": [
         "This work is licensed under the GNU General Public License, version 3.",
         _GNU_PROGRAM.format(name="General Public License", version=3),
+        "The GNU General Public License is a free, copyleft license for software and other kinds of works.",
+        "Notwithstanding any other provision of this License, you have permission to link or combine any covered work "
+        "with a work licensed under version 3 of the GNU Affero General Public License into a single combined work, "
+        "and to convey the resulting work.",
     ],
     "LGPL-3.0": [
         "This work is licensed under the GNU Lesser General Public License, version 3.",
         _GNU_PROGRAM.format(name="Lesser General Public License", version=3),
+        "This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 of "
+        "the GNU General Public License, supplemented by the additional permissions listed below.",
     ],
     "AGPL-3.0": [
         "This work is licensed under the GNU Affero General Public License, version 3.",
         _GNU_PROGRAM.format(name="Affero General Public License", version=3),
+        "The GNU Affero General Public License is a free, copyleft license for software and other kinds of works, "
+        "specifically designed to ensure cooperation with the community in the case of network server software.",
     ],
     "MPL-2.0": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        '"Covered Software" means Source Code Form to which the initial Contributor has attached the notice in '
+        "Exhibit A, the Executable Form of such Source Code Form, and Modifications of such Source Code Form, in each "
+        "case including portions thereof.",
     ],
     "CC-BY-4.0": [
         "Licensed under CC BY 4.0.",
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+        _CC_ACCEPTED.format(name="Attribution"),
     ],
     "CC-BY-SA-4.0": [
         "Licensed under CC BY-SA 4.0.",
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+        _CC_ACCEPTED.format(name="Attribution-ShareAlike"),
     ],
     "CC-BY-NC-4.0": [
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+        _CC_ACCEPTED.format(name="Attribution-NonCommercial"),
     ],
     "Unlicense": [
         "This is free and unencumbered software released into the public domain.",

@@ -57,3 +57,20 @@ def test_notices_within_texts(spark):
     hit = found[2, "MIT"]
     assert wrapped[hit.start:hit.end].startswith("Permission") and wrapped[hit.start:hit.end].endswith("conditions")
     assert scan_licenses(df.limit(0)).count() == 0 and scan_licenses(df, passages={}).count() == 0
+
+
+def test_common_notices_and_licence_bodies():
+    texts = {
+        "All rights reserved.": "LicenseRef-All-Rights-Reserved",
+        "Released under the MIT License.": "MIT",
+        "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+        "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
+        "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+        "2. Grant of Copyright License. Subject to the terms and conditions of\n   this License, each Contributor hereby "
+        "grants to You a perpetual,\n   worldwide, non-exclusive, no-charge, royalty-free, irrevocable\n   copyright license "
+        "to reproduce, prepare Derivative Works of,\n   publicly display, publicly perform, sublicense, and distribute the\n"
+        "   Work and such Derivative Works in Source or Object form.": "Apache-2.0",
+        "Preamble\n\n  The GNU General Public License is a free, copyleft license for\nsoftware and other kinds of works.": "GPL-3.0",
+    }
+    found = find_licenses(pa.array([f"Some prose here.\n\n{t}" for t in texts]), Templates(LICENSE_PASSAGES, 0.8))
+    assert [(row, name) for row, name, *_ in found] == list(enumerate(texts.values()))
