@@ -35,6 +35,7 @@ from marquee.sources.tables import read_table
 
 SIGNATURES_PER_BUCKET = 1_000_000
 SHINGLES_PER_SLICE = 500_000
+SETS_PER_SLICE = 10_000
 LEVEL_WORDS = 16
 SPARE_SHARE = 6
 PAIRS_AT_ONCE = 1 << 20
@@ -172,21 +173,33 @@ def _sets(size: int):
     return run
 
 
-def _expand(a, b, first, count):
-    """All pairs of children of the node pairs (a, b); for a node with itself each pair once."""
-    sizes = count[a] * count[b]
-    pair = np.repeat(np.arange(len(a)), sizes)
-    k = np.arange(len(pair)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    x, y = first[a[pair]] + k // count[b[pair]], first[b[pair]] + k % count[b[pair]]
-    once = (a[pair] != b[pair]) | (x <= y)
+def _expand(a, b, first, count, steps, start, stop):
+    """Pairs of children number ``start`` to ``stop`` of the node pairs (a, b); for a node with itself each pair once.
+
+    ``steps`` counts the pairs of children up to each node pair, so that one pair of large nodes can be cut too.
+    """
+    number = np.arange(start, stop)
+    pair = np.searchsorted(steps, number, "right")
+    x, y = a[pair], b[pair]
+    k = number - (steps[pair] - count[x] * count[y])
+    same, width = x == y, count[y]
+    x, y = first[x] + k // width, first[y] + k % width
+    once = ~same | (x <= y)
     return pair[once], x[once], y[once]
 
 
 def tree_join(sets: list[np.ndarray], side: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (x, y) of sets with a Jaccard index of ``percent`` or more.
+    """All pairs of ``linked_pairs`` at once."""
+    found = list(linked_pairs(sets, side, percent))
+    return tuple(np.concatenate([np.zeros(0, np.int64), *part]) for part in zip(*found)) if found else (np.zeros(0, np.int64),) * 2
+
+
+def linked_pairs(sets: list[np.ndarray], side: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs (x, y) of sets with a Jaccard index of ``percent`` or more, in pieces.
 
     With one value in ``side`` all sets are compared; with two, only sets of
-    different sides.
+    different sides.  The pairs of one piece go down the tree before the next
+    piece is made, so memory does not grow with the number of pairs.
     """
     m = len(sets)
     sizes = np.array([len(s) for s in sets])
@@ -205,10 +218,10 @@ def tree_join(sets: list[np.ndarray], side: np.ndarray, percent: int) -> tuple[n
 
     node = np.unique(side, return_inverse=True)[1]
     nodes = int(node.max()) + 1
-    a, b = (np.array([0]), np.array([nodes - 1]))
-    overlap = np.zeros(1, np.int64)
+    root = (np.array([0]), np.array([nodes - 1]), np.zeros(1, np.int64))
     node = np.where(hopeful, node, -1)
     levels = -(-int(column[-1] + 1) // width) if len(column) else 0
+    tree = []
     for level in range(levels + 1):
         lo, hi = np.searchsorted(column, [level * width, (level + 1) * width])
         bits = np.zeros((m, LEVEL_WORDS), np.uint64)
@@ -225,29 +238,44 @@ def tree_join(sets: list[np.ndarray], side: np.ndarray, percent: int) -> tuple[n
         new[1:] = (node[live][1:] != node[live][:-1]) | (content[live][1:] != content[live][:-1])
         child, heads = np.cumsum(new) - 1, np.flatnonzero(new)
         if not len(heads):
-            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+            return
         parents = node[live[heads]]
         count = np.bincount(parents, minlength=nodes)
         first = np.cumsum(count) - count
         node[live] = child
         nodes = len(heads)
         bits = bits[live[heads]]
-        smallest = np.minimum.reduceat(sizes[live], heads)
-        most_left = np.maximum.reduceat(left[live], heads)
-        kept = []
+        filled = bits.any(axis=1)
+        tree.append((count.astype(np.int32), first.astype(np.int32), np.where(filled, np.cumsum(filled), 0).astype(np.int32),
+                     np.concatenate((np.zeros((1, LEVEL_WORDS), np.uint64), bits[filled])),
+                     np.minimum.reduceat(sizes[live], heads).astype(np.int32),
+                     np.maximum.reduceat(left[live], heads).astype(np.int32)))
+
+    waiting = [(0, root, 0)]
+    while waiting:
+        level, (a, b, overlap), start = waiting.pop()
+        if level > levels:
+            x, y = live[a], live[b]
+            yield x[x != y], y[x != y]
+            continue
+        count, first, row, bits, smallest, most_left = tree[level]
+        count, first = count.astype(np.int64), first.astype(np.int64)
         steps = np.cumsum(count[a] * count[b])
-        cuts = np.searchsorted(steps, np.arange(PAIRS_AT_ONCE, steps[-1] if len(steps) else 0, PAIRS_AT_ONCE))
-        for s, e in zip([0, *cuts], [*cuts, len(a)]):
-            pair, x, y = _expand(a[s:e], b[s:e], first, count)
-            both = overlap[s:e][pair]
-            for w in range(LEVEL_WORDS if level < levels else 0):
-                both = both + np.bitwise_count(bits[x, w] & bits[y, w])
+        kept, held = [], 0
+        while start < steps[-1] and held < PAIRS_AT_ONCE:
+            stop = min(start + PAIRS_AT_ONCE, int(steps[-1]))
+            pair, x, y = _expand(a, b, first, count, steps, start, stop)
+            both = overlap[pair]
+            for w in range(LEVEL_WORDS if len(bits) > 1 else 0):
+                both = both + np.bitwise_count(bits[row[x], w] & bits[row[y], w])
             possible = both + np.minimum(most_left[x], most_left[y])
-            alive = (100 + percent) * possible >= percent * (smallest[x] + smallest[y])
+            alive = (100 + percent) * possible >= percent * (smallest[x].astype(np.int64) + smallest[y])
             kept.append((x[alive], y[alive], both[alive]))
-        a, b, overlap = (np.concatenate(part) for part in zip(*kept))
-    a, b = live[a], live[b]
-    return a[a != b], b[a != b]
+            start, held = stop, held + int(alive.sum())
+        if start < steps[-1]:
+            waiting.append((level, (a, b, overlap), start))
+        if held:
+            waiting.append((level + 1, tuple(np.concatenate(part) for part in zip(*kept)), 0))
 
 
 def _links(percent: int):
@@ -257,19 +285,15 @@ def _links(percent: int):
         ids, weight = np.asarray(table.column("id")), np.asarray(table.column("weight"))
         sets = [np.asarray(s.values).view(np.uint64) for s in table.column("shingles")]
         own = np.asarray(table.column("slice"))
-        x, y = tree_join(sets, own, percent)
-        links = np.zeros(len(ids), np.int64)
-        np.add.at(links, x, weight[y])
-        np.add.at(links, y, weight[x])
-        label = np.arange(len(ids))
-        while len(x):
-            before = label.copy()
-            smaller = np.minimum(label[x], label[y])
-            np.minimum.at(label, x, smaller)
-            np.minimum.at(label, y, smaller)
-            label = label[label]
-            if (label == before).all():
-                break
+        links, label = np.zeros(len(ids), np.int64), np.arange(len(ids))
+        for x, y in linked_pairs(sets, own, percent):
+            np.add.at(links, x, weight[y])
+            np.add.at(links, y, weight[x])
+            while (apart := label[x] != label[y]).any():
+                x, y = x[apart], y[apart]
+                np.minimum.at(label, np.maximum(label[x], label[y]), np.minimum(label[x], label[y]))
+                while (label[label] != label).any():
+                    label = label[label]
         linked = links > 0
         return pa.table({"u": ids[linked], "v": ids[label[linked]], "links": links[linked]})
     return run
@@ -331,7 +355,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             members.drop("block").join(again, "id")), f"members-{step}")
 
     slices = members.groupBy("block").agg(
-        (F.sum("n_shingles") / F.lit(SHINGLES_PER_SLICE)).cast("int").alias("last"), F.count("*").alias("sets"))
+        F.greatest(F.sum("n_shingles") / F.lit(SHINGLES_PER_SLICE), F.count("*") / F.lit(SETS_PER_SLICE)).cast("int").alias("last"),
+        F.count("*").alias("sets"))
     placed = members.join(slices.where("sets > 1"), "block").select("id", "block", "weight", "last")
     dealt = (sets.join(placed, "id").withColumn("slice", F.pmod(F.xxhash64("id"), F.col("last") + 1).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("last"))))

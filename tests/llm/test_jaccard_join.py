@@ -80,3 +80,12 @@ def test_empty_table_missing_and_repeated_ids(spark):
     kept = jaccard_join.without_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert sorted((r.doc_id for r in kept.collect()), key=str) == [3, 4, 6, None, None]
+
+
+def test_large_group_is_compared_in_pieces(monkeypatch):
+    """1500 sets that differ in one element each make a million pairs, never held at once."""
+    monkeypatch.setattr(jaccard_join, "PAIRS_AT_ONCE", 10_000)
+    base = np.arange(40, dtype=np.uint64)
+    sets = [np.append(base, np.uint64(100 + i // 2)) for i in range(1500)]
+    pieces = [len(x) for x, _ in jaccard_join.linked_pairs(sets, np.zeros(1500, int), 90)]
+    assert sum(pieces) == 1500 * 1499 // 2 and max(pieces) <= 20_000
