@@ -17,7 +17,6 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 from itertools import groupby, pairwise
 from operator import itemgetter
-from os.path import commonprefix
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -59,12 +58,20 @@ def _batch(rows: Iterable[tuple], **columns: pa.DataType) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(values, columns.values())], names=list(columns))
 
 
+def shared_length(a: str, b: str, start: int = 0) -> int:
+    """How many characters two words begin with in common, given that they share ``start``."""
+    end = min(len(a), len(b))
+    while start < end and a[start] == b[start]:
+        start += 1
+    return start
+
+
 def near_pairs(words: list[str], start: int) -> Iterator[tuple[int, int]]:
     """Places of the words exactly one edit apart in a sorted list, each pair once.
 
     The words are distinct and share their first ``start`` characters.
     """
-    shared = [0, *(len(commonprefix(pair)) for pair in pairwise(words))]
+    shared = [0, *(shared_length(a, b, start) for a, b in pairwise(words))]
     shorter = [len(words)] * len(words)  # where words begin that share less with the one before them
     for i in range(len(words) - 2, -1, -1):
         k = i + 1
@@ -134,8 +141,8 @@ def near_words(words: DataFrame) -> DataFrame:
                 continue
             for a, b in near_pairs([word for word, _ in group], start):
                 # a pair can share several groups: the one of its shorter word and first difference counts
-                pair = group[a][0], group[b][0]
-                if length == min(map(len, pair)) and (part == PARTS - 1 or len(commonprefix(pair)) < end):
+                one, other = group[a][0], group[b][0]
+                if length == min(len(one), len(other)) and (part == PARTS - 1 or shared_length(one, other, start) < end):
                     found += [(group[a][0], *group[b]), (group[b][0], *group[a])]
             if len(found) > ROWS_AT_ONCE:
                 yield _batch(found, word=pa.string(), near=pa.string(), near_n=pa.int64())
