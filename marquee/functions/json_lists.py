@@ -3,33 +3,44 @@
 The exports hold JSON arrays of objects as text.  Parsing is schema-on-read
 with every field declared as a string, so ``18`` and ``"18"`` both read as the
 text ``18`` and are cast afterwards.  ``from_json`` alone stops at the end of
-the first value and ignores what follows, so the text is parsed as a field of
-an object, and its elements are counted within an outer array: text after the
-array breaks one or the other.
+the first value and ignores what follows, so the text is parsed as the only
+element of an array that another field follows: text after the list changes the
+number of elements or fields, or hides the one that follows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _framed(c: Column, element_schema: str, mode: str) -> tuple[Column, Column]:
-    """The parsed list, and whether the text is one value and nothing else."""
-    options = {"mode": mode, "allowSingleQuotes": "false"}
-    field = F.from_json(F.concat(F.lit('{"v":'), c, F.lit(',"end":1}')), f"v {element_schema}, end int", options)
-    outer = F.from_json(F.concat(F.lit("["), c, F.lit("]")), "array<string>", options)
-    return field["v"], F.coalesce((field["end"] == 1) & (F.size(outer) == 1), F.lit(False))
+END = "after the list"
+
+
+def _with_fields(c: Column, element_schema: str, mode: str, result: Callable[[Column, Column], Column]) -> Column:
+    """``result`` of the parsed list and of whether the text is one value and nothing else.
+
+    The lambda binds the parsed text to a variable, so that it is parsed once however
+    often the result refers to it.
+    """
+    parsed = F.from_json(F.concat(F.lit('{"list":['), c, F.lit(f'],"{END}":[]}}')),
+                         f"map<string,array<{element_schema}>>", {"mode": mode, "allowSingleQuotes": "false"})
+
+    def checked(fields: Column) -> Column:
+        whole = (F.size(fields) == 2) & (F.size(fields["list"]) == 1) & (F.size(fields[END]) == 0)
+        return result(F.get(fields["list"], F.lit(0)), F.coalesce(whole, F.lit(False)))
+
+    return F.get(F.transform(F.array(parsed), checked), F.lit(0))
 
 
 def parse_list(col: Column | str, element_schema: str, what: str) -> Column:
     """Parse a JSON array column, failing on text that is not an array as a whole."""
     c = F.col(col) if isinstance(col, str) else col
-    parsed, whole = _framed(c, element_schema, "FAILFAST")
-    return F.when(c.isNull(), F.lit(None)).when(
-        ~whole | parsed.isNull(),
-        F.raise_error(F.concat(F.lit(f"{what} is not a JSON array: "), F.substring(c, 1, 200))),
-    ).otherwise(parsed)
+    error = F.raise_error(F.concat(F.lit(f"{what} is not a JSON array: "), F.substring(c, 1, 200)))
+    return F.when(c.isNotNull(), _with_fields(
+        c, element_schema, "FAILFAST", lambda parsed, whole: F.when(whole & parsed.isNotNull(), parsed).otherwise(error)))
 
 
 def is_array_of_objects(col: Column | str) -> Column:
@@ -38,5 +49,6 @@ def is_array_of_objects(col: Column | str) -> Column:
     Used by the validation job, which must not fail on bad rows.
     """
     c = F.col(col) if isinstance(col, str) else col
-    parsed, whole = _framed(c, "array<map<string,string>>", "PERMISSIVE")
-    return whole & F.coalesce(F.forall(parsed, lambda e: e.isNotNull()), F.lit(False))
+    return F.coalesce(_with_fields(
+        c, "array<map<string,string>>", "PERMISSIVE",
+        lambda parsed, whole: whole & F.forall(parsed, lambda e: e.isNotNull())), F.lit(False))
