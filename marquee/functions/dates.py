@@ -1,4 +1,4 @@
-"""Calendar expressions: month labels and decades."""
+"""Calendar expressions: month labels, decades and UTC dates."""
 
 from __future__ import annotations
 
@@ -21,3 +21,15 @@ def decade(date: Column | str) -> Column:
     d = F.col(date) if isinstance(date, str) else date
     y = F.year(d)
     return y - y % 10
+
+
+def utc_date(instant: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session's time zone."""
+    t = F.col(instant) if isinstance(instant, str) else instant
+    return F.date_from_unix_date(F.floor(F.unix_micros(t) / F.lit(86_400_000_000)).cast("int"))
+
+
+def utc_midnight(date: Column | str) -> Column:
+    """The first instant of a UTC calendar date."""
+    d = F.col(date) if isinstance(date, str) else date
+    return F.timestamp_seconds(F.unix_date(d).cast("long") * 86_400)

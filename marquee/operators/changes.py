@@ -64,24 +64,25 @@ def split_events(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, quarantine
 
 
-def latest_per_film(valid: DataFrame) -> DataFrame:
-    """Per film: whether any valid delete exists, and each field's latest set value.
+def latest_per_film(valid: DataFrame, *by: str) -> DataFrame:
+    """Per film: whether any valid delete exists, its last change, and each field's latest set value.
 
     Also keeps, per field, the (changed_at, change_id) of that value so that
-    partial results from several batches can be merged again.
+    partial results from several batches can be merged again.  ``by`` names
+    further columns to group by.
     """
-    aggs = [F.max(F.col("change_type") == "delete").alias("deleted")]
+    aggs = [F.max(F.col("change_type") == "delete").alias("deleted"), F.max("changed_at").alias("last_changed_at")]
     for f in CHANGE_FIELDS:
         order = F.when(F.col(f).isNotNull() & (F.col("change_type") == "update"),
                        F.struct("changed_at", "change_id"))
         aggs.append(F.max_by(F.struct(order.alias("at"), F.col(f).alias("value")), order).alias(f))
-    return valid.groupBy("movie_id").agg(*aggs)
+    return valid.groupBy("movie_id", *by).agg(*aggs)
 
 
 def merge_latest(a: DataFrame, b: DataFrame) -> DataFrame:
     """Combine two ``latest_per_film`` results (e.g. state and a new batch)."""
     both = a.unionByName(b)
-    aggs = [F.max("deleted").alias("deleted")]
+    aggs = [F.max("deleted").alias("deleted"), F.max("last_changed_at").alias("last_changed_at")]
     for f in CHANGE_FIELDS:
         aggs.append(F.max_by(F.col(f), F.col(f)["at"]).alias(f))
     return both.groupBy("movie_id").agg(*aggs)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marquee.functions.dates import utc_date
 from marquee.operators import changes as change_ops
 from marquee.operators.cleaning import prepare_movies
 from marquee.operators.genres import build_movie_genres
@@ -90,7 +91,7 @@ def late_change_report(spark: SparkSession, folder: str, threshold_seconds: int
 def trending_movies_daily(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """The n most changed films of each UTC day (valid events, ties by movie_id)."""
     valid, _ = change_ops.split_events(_feed(spark, folder))
-    per_day = valid.groupBy(F.to_date("changed_at").alias("day"), "movie_id").agg(
+    per_day = valid.groupBy(utc_date("changed_at").alias("day"), "movie_id").agg(
         F.count_distinct("change_id").alias("events"))
     w = Window.partitionBy("day").orderBy(F.col("events").desc(), F.col("movie_id").asc())
     return (

@@ -393,6 +393,29 @@ SELECT cat.movie_id, coalesce(lat.budget, cat.budget) AS budget, genres_raw, hom
 FROM cat LEFT JOIN lat ON cat.movie_id = lat.movie_id WHERE NOT coalesce(lat.deleted, false)
 """
 
+_SNAPSHOT_FIELDS = ["budget", "revenue", "release_date", "status", "vote_average", "vote_count"]
+
+MONTHLY_CATALOG_SNAPSHOTS_SQL = f"""
+WITH {_VALID_EVENTS.strip()},
+cat AS (SELECT DISTINCT ON (movie_id) * FROM movies),
+dates AS (SELECT DISTINCT date_trunc('month', received_at AT TIME ZONE 'UTC') + INTERVAL 1 MONTH AS d FROM valid),
+snap AS (SELECT d AT TIME ZONE 'UTC' AS as_of FROM dates),
+lat AS (SELECT as_of, movie_id, bool_or(change_type = 'delete') AS deleted,
+        {", ".join(_LATEST.format(f=f) for f in _SNAPSHOT_FIELDS)}
+        FROM snap JOIN valid ON received_at < as_of GROUP BY ALL)
+SELECT snap.as_of, cat.movie_id, {", ".join(f"coalesce(lat.{f}, cat.{f}) AS {f}" for f in _SNAPSHOT_FIELDS)}
+FROM snap CROSS JOIN cat LEFT JOIN lat ON lat.as_of = snap.as_of AND lat.movie_id = cat.movie_id
+WHERE NOT coalesce(lat.deleted, false)
+"""
+
+COMPACT_CHANGE_LOG_SQL = f"""
+WITH {_VALID_EVENTS.strip()},
+lat AS (SELECT movie_id, bool_or(change_type = 'delete') AS deleted, max(changed_at) AS last_changed_at,
+        {", ".join(_LATEST.format(f=f) for f in _FIELDS)} FROM valid GROUP BY movie_id)
+SELECT movie_id, deleted, {", ".join(f"CASE WHEN NOT deleted THEN {f} END AS {f}" for f in _FIELDS)}, last_changed_at
+FROM lat
+"""
+
 MOVIE_CHANGE_HISTORY_SQL = f"""
 WITH {_VALID_EVENTS.strip()},
 k AS (SELECT movie_id, changed_at, max(change_id) AS change_id FROM valid

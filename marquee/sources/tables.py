@@ -34,3 +34,15 @@ def write_table(df: DataFrame, folder: str, name: str, mode: str = "overwrite",
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return path
+
+
+def complete_versions(spark: SparkSession, path: str, key: str) -> list[int]:
+    """Numbers of the folders ``key=<number>`` below ``path`` that a finished job wrote, ascending."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    files = root.getFileSystem(conf)
+    if not files.exists(root):
+        return []
+    found = [status.getPath() for status in files.listStatus(root) if status.getPath().getName().startswith(f"{key}=")]
+    return sorted(int(folder.getName().split("=")[1]) for folder in found
+                  if files.exists(jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")))

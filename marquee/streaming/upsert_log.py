@@ -5,7 +5,8 @@ current value -- into its own folder ``batch=<id>``, replacing that folder.
 A batch replayed after a failure therefore rewrites the same rows, and the
 stream's checkpoint makes a restart resume after the last committed batch.
 Readers take, per key, the row of the highest batch.  ``compact`` folds all
-batches into one snapshot so that reads stay cheap on long-running streams.
+batches into one snapshot, after which readers need only that snapshot and the
+batches since.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 
 from pyspark.errors import AnalysisException
 
+from marquee.sources.tables import complete_versions
+
 
 def write_batch(rows: DataFrame, table_dir: str, batch_id: int) -> None:
     """Record one micro-batch's changed rows; rewriting a batch is harmless."""
@@ -31,30 +34,40 @@ def _read_path(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def read_current(spark: SparkSession, table_dir: str, keys: list[str]) -> DataFrame | None:
-    """The latest row per key over the snapshot and all logged batches (None if empty)."""
-    root = table_dir.rstrip("/")
-    parts = []
-    snapshot = _read_path(spark, f"{root}/snapshot")
-    if snapshot is not None:
-        parts.append(snapshot.withColumn("batch", F.lit(-1)))
+    """The latest row per key over the last snapshot and the batches since (None if empty)."""
+    return _latest_rows(spark, table_dir.rstrip("/"), keys)
+
+
+def _latest_rows(spark: SparkSession, root: str, keys: list[str], through: int | None = None) -> DataFrame | None:
     log = _read_path(spark, f"{root}/log")
-    if log is not None:
-        parts.append(log.withColumn("batch", F.col("batch").cast("int")))
-    if not parts:
+    if log is not None and through is not None:
+        log = log.where(F.col("batch") <= through)
+    snapshots = complete_versions(spark, f"{root}/snapshots", "through")
+    if snapshots:
+        rows = spark.read.parquet(f"{root}/snapshots/through={snapshots[-1]}").withColumn("batch", F.lit(snapshots[-1]))
+        if log is not None:
+            rows = rows.unionByName(log.where(F.col("batch") > snapshots[-1]))
+    elif log is not None:
+        rows = log
+    else:
         return None
-    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     values = [c for c in rows.columns if c not in keys and c != "batch"]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_row"))
     return latest.select(*keys, *[F.col("_row")[c].alias(c) for c in values])
 
 
-def compact(spark: SparkSession, table_dir: str, keys: list[str], version: str) -> str:
-    """Write the current rows as snapshot version ``version`` (for a stopped stream).
+def compact(spark: SparkSession, table_dir: str, keys: list[str]) -> int | None:
+    """Write the current rows as a snapshot, which readers use from then on; return its last batch.
 
-    The new snapshot goes to its own folder; the caller then points readers
-    at it.  Nothing is deleted.
+    The stream may go on meanwhile: batches that it has not finished stay in the
+    log.  A snapshot that fails half-way is ignored and written anew by the next
+    call.  Nothing is deleted.
     """
-    current = read_current(spark, table_dir, keys)
-    path = f"{table_dir.rstrip('/')}/snapshots/{version}"
-    current.write.mode("overwrite").parquet(path)
-    return path
+    root = table_dir.rstrip("/")
+    done = complete_versions(spark, f"{root}/log", "batch")
+    if not done:
+        return None
+    if done[-1] not in complete_versions(spark, f"{root}/snapshots", "through"):
+        rows = _latest_rows(spark, root, keys, done[-1])
+        rows.write.mode("overwrite").parquet(f"{root}/snapshots/through={done[-1]}")
+    return done[-1]
