@@ -43,12 +43,16 @@ def parse_list(col: Column | str, element_schema: str, what: str) -> Column:
         c, element_schema, "FAILFAST", lambda parsed, whole: F.when(whole & parsed.isNotNull(), parsed).otherwise(error)))
 
 
+def try_list(col: Column | str, element_schema: str) -> Column:
+    """The parsed list, or null if the text is null or is not, as a whole, a JSON array of objects."""
+    c = F.col(col) if isinstance(col, str) else col
+    return _with_fields(c, element_schema, "PERMISSIVE", lambda parsed, whole: F.when(
+        whole & F.forall(parsed, lambda e: e.isNotNull()), parsed))
+
+
 def is_array_of_objects(col: Column | str) -> Column:
     """True when the text is, as a whole, a JSON array whose elements are all objects.
 
     Used by the validation job, which must not fail on bad rows.
     """
-    c = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(_with_fields(
-        c, "array<map<string,string>>", "PERMISSIVE",
-        lambda parsed, whole: whole & F.forall(parsed, lambda e: e.isNotNull())), F.lit(False))
+    return try_list(col, "array<map<string,string>>").isNotNull()

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.dates import utc_date
+from marquee.functions.decimals import mean_of, sum_of
 from marquee.operators import changes as change_ops
 from marquee.operators.cleaning import prepare_movies
-from marquee.operators.genres import build_movie_genres
+from marquee.operators.genres import build_genres, build_movie_genres
+from marquee.operators.joins import bounded_broadcast
 from marquee.operators.sequences import with_next_time
+from marquee.plans.prepare import genre_facts
 from marquee.sources.scratch import new_run_folder
 from marquee.sources.tables import read_table, write_table
 
@@ -59,6 +62,34 @@ def refresh_prepared_catalog(spark: SparkSession, folder: str, out: str | None =
     return prepared
 
 
+def _genre_figures(facts: DataFrame, when: str) -> DataFrame:
+    earned = F.when(F.col("revenue") > 0, F.col("revenue")).otherwise(0)
+    return facts.groupBy("genre_id").agg(
+        F.count("*").alias(f"films_{when}"), sum_of(earned, 1, 24, divisor=1_000_000).alias(f"revenue_millions_{when}"),
+        mean_of("roi", 2, 16, scale=4).alias(f"avg_roi_{when}"))
+
+
+def refresh_genre_dashboard(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Each genre's films, revenue and mean return before and after merging the change feed.
+
+    Writes the merged films and their film-by-genre facts to ``out``, and reads the
+    later figures from those facts.  A rerun overwrites them with the same rows.
+    """
+    out = out or new_run_folder(spark, "genre-dashboard")
+    movies = read_table(spark, folder, "movies")
+    genres = bounded_broadcast(build_genres(movies))
+    merged, quarantine = merged_catalogue(spark, folder)
+    write_table(quarantine, out, "change_quarantine")
+    write_table(prepare_movies(merged), out, "movies")
+    write_table(genre_facts(read_table(spark, out, "movies"), genres), out, "movie_genre_facts")
+    before = _genre_figures(genre_facts(prepare_movies(change_ops.one_row_per_film(movies)), genres), "before")
+    after = _genre_figures(read_table(spark, out, "movie_genre_facts"), "after")
+    return before.join(genres, "genre_id").join(after, "genre_id", "left").select(
+        "genre_id", "genre_name", "films_before", F.coalesce("films_after", F.lit(0)).cast("long").alias("films_after"),
+        "revenue_millions_before", F.coalesce("revenue_millions_after", F.lit(0).cast("decimal(24,1)")).alias("revenue_millions_after"),
+        "avg_roi_before", "avg_roi_after")
+
+
 def movie_change_history(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Validity intervals of each film's vote figures from valid updates.
 

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.functions.decimals import exact_sum, mean_of, rounded_ratio
+from marquee.functions.decimals import exact_sum, mean_of, rounded_ratio, unscaled
 from marquee.functions.json_lists import parse_list
 from marquee.operators import people as people_ops
 from marquee.plans.catalog import Catalog
@@ -40,6 +40,37 @@ def cast_credits(spark: SparkSession, folder: str, out: str | None = None) -> Da
     return _written(spark, people_ops.cast_credits(credits), out, "cast_credits")
 
 
+def director_track_record(spark: SparkSession, folder: str) -> DataFrame:
+    """Each director's films in order of release, with the change of return and its running mean.
+
+    Only films with a release date and a return multiple count.  Films are numbered
+    within a director's year and carry on from the totals of earlier years, so a name
+    with very many films is spread over its years.
+    """
+    cat = Catalog.read(spark, folder)
+    films = _one_row_per_film(cat.movies).where("release_date is not null and roi is not null").select(
+        "movie_id", "release_date", "roi", F.year("release_date").alias("year"))
+    pairs = people_ops.director_credits(cat.credits).join(films, "movie_id")
+    career = Window.partitionBy("director_name").orderBy("year")
+    earlier = career.rowsBetween(Window.unboundedPreceding, -1)
+    years = pairs.groupBy("director_name", "year").agg(
+        F.count("*").alias("films"), F.sum("roi").alias("total"), F.max(F.struct("release_date", "movie_id", "roi")).alias("last")
+    ).select("director_name", "year", F.sum("films").over(earlier).alias("films_before"),
+             F.sum("total").over(earlier).alias("roi_before"), F.lag("last").over(career).alias("last_before"))
+    in_year = Window.partitionBy("director_name", "year").orderBy("release_date", "movie_id")
+    number = F.row_number().over(in_year) + F.coalesce("films_before", F.lit(0))
+    total = F.sum("roi").over(in_year.rowsBetween(Window.unboundedPreceding, 0)) + F.coalesce("roi_before", F.lit(0))
+    film = F.struct("release_date", "movie_id", "roi")
+    numbered = pairs.join(years, ["director_name", "year"]).select(
+        "director_name", "movie_id", number.cast("int").alias("film_number"), "release_date", "roi",
+        F.coalesce(F.lag(film).over(in_year), "last_before").alias("previous"), total.alias("total"))
+    return numbered.select(
+        "director_name", "movie_id", "film_number", "release_date", "roi",
+        F.date_diff("release_date", F.col("previous.release_date")).alias("days_since_previous"),
+        (F.col("roi") - F.col("previous.roi")).cast("decimal(13,4)").alias("roi_change"),
+        rounded_ratio(unscaled("total", 4), F.col("film_number") * 10_000, 2, 16).alias("avg_roi_so_far"))
+
+
 def director_career_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Career totals for every director over distinct films, no thresholds."""
     cat = Catalog.read(spark, folder)

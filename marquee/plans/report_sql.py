@@ -501,3 +501,94 @@ SELECT CASE band_order WHEN 1 THEN 'under 1M' WHEN 2 THEN '1M-10M' WHEN 3 THEN '
        {rdiv('count(*) FILTER (WHERE profit < 0) * 100', 'count(*)', 2, 7)} AS loss_share_pct
 FROM b GROUP BY band_order ORDER BY band_order
 """)
+
+RELEASE_COMPETITION_SQL = with_catalog(f"""
+, {_FILMS}, e AS (SELECT movie_id, genre_id, release_date, greatest(coalesce(budget, 0), 0) AS budget
+                  FROM films JOIN mg USING (movie_id) WHERE release_date IS NOT NULL)
+SELECT e.movie_id, e.genre_id, e.release_date, count(r.movie_id) AS rivals,
+       coalesce({total('r.budget', M, 1, 24)}, CAST(0 AS DECIMAL(24,1))) AS rival_budget_millions
+FROM e LEFT JOIN e r ON r.genre_id = e.genre_id AND r.movie_id <> e.movie_id
+  AND r.release_date BETWEEN e.release_date - 7 AND e.release_date + 7
+GROUP BY ALL
+""")
+
+_CUBE_SIDES = [(d, c, g) for d in ("decade", "NULL") for c in ("country", "NULL") for g in ("genre_name", "NULL")]
+
+BOX_OFFICE_CUBE_SQL = with_catalog(f"""
+, {_FILMS},
+c AS (SELECT DISTINCT movie_id, x.iso_3166_1 AS country FROM (
+        SELECT movie_id, unnest(from_json(production_countries_raw, '[{{"iso_3166_1":"VARCHAR"}}]')) AS x FROM movies)
+      WHERE x.iso_3166_1 IS NOT NULL),
+g AS (SELECT DISTINCT movie_id, genre_name FROM mg JOIN genres USING (genre_id)),
+f AS (SELECT movie_id, revenue, roi, year(release_date) - year(release_date) % 10 AS decade, country, genre_name
+      FROM films LEFT JOIN c USING (movie_id) LEFT JOIN g USING (movie_id)),
+cells AS ({" UNION ALL ".join(f"""
+  SELECT DISTINCT CAST({d} AS INTEGER) AS decade, CAST({c} AS VARCHAR) AS country, CAST({g} AS VARCHAR) AS genre_name,
+         movie_id, revenue, roi FROM f
+  WHERE {" AND ".join(["true", *(f"{x} IS NOT NULL" for x in (d, c, g) if x != "NULL")])}""" for d, c, g in _CUBE_SIDES)})
+SELECT decade, country, genre_name, count(*) AS films,
+       coalesce({total('CASE WHEN revenue > 0 THEN revenue END', M, 1, 24)}, CAST(0 AS DECIMAL(24,1))) AS revenue_millions,
+       {mean('roi', 2, 16, scale=4)} AS avg_roi
+FROM cells GROUP BY ALL
+""")
+
+STUDIO_MARKET_SHARE_SQL = f"""
+WITH e AS (
+  SELECT movie_id, revenue, year(release_date) AS y, CAST(x.id AS BIGINT) AS company_id, x.name AS name FROM (
+    SELECT *, unnest(from_json(production_companies_raw, '[{{"id":"VARCHAR","name":"VARCHAR"}}]')) AS x FROM movies)
+  WHERE x.id IS NOT NULL),
+names AS (SELECT company_id, min(name) AS company_name FROM e GROUP BY 1),
+s AS (SELECT company_id, CAST(y AS INTEGER) AS release_year, count(*) AS films, sum(revenue) AS revenue
+      FROM (SELECT DISTINCT movie_id, revenue, y, company_id FROM e WHERE revenue > 0 AND y IS NOT NULL) GROUP BY 1, 2),
+t AS (SELECT release_year, sum(revenue) AS total FROM s GROUP BY 1)
+SELECT company_id, release_year, company_name, films, {rdiv('revenue', M, 1, 24)} AS revenue_millions,
+       {rdiv('revenue * 100', 'total', 2, 7)} AS share_pct,
+       CAST(1 + (SELECT count(*) FROM s o WHERE o.release_year = s.release_year AND o.revenue > s.revenue) AS INTEGER) AS rank_in_year
+FROM s JOIN t USING (release_year) JOIN names USING (company_id)
+"""
+
+DIRECTOR_TRACK_RECORD_SQL = with_catalog(f"""
+, {_FILMS}, p AS (
+  SELECT DISTINCT name AS director_name, movie_id, release_date, roi FROM crew JOIN films USING (movie_id)
+  WHERE job = 'Director' AND release_date IS NOT NULL AND roi IS NOT NULL),
+n AS (SELECT *, row_number() OVER w AS film_number, lag(release_date) OVER w AS d, lag(roi) OVER w AS r,
+             sum(roi) OVER w AS total FROM p WINDOW w AS (PARTITION BY director_name ORDER BY release_date, movie_id))
+SELECT director_name, movie_id, CAST(film_number AS INTEGER) AS film_number, release_date, roi,
+       CAST(release_date - d AS INTEGER) AS days_since_previous, CAST(roi - r AS DECIMAL(13,4)) AS roi_change,
+       {rdiv('total * 10000', 'film_number * 10000', 2, 16)} AS avg_roi_so_far
+FROM n
+""")
+
+_FIGURES = f"""count(*) AS films,
+       coalesce({total('CASE WHEN revenue > 0 THEN revenue END', M, 1, 24)}, CAST(0 AS DECIMAL(24,1))) AS revenue_millions,
+       {mean('roi', 2, 16, scale=4)} AS avg_roi"""
+
+REFRESH_GENRE_DASHBOARD_SQL = with_catalog(f"""
+, {_FILMS}, merged AS ({APPLY_MOVIE_CHANGES_SQL.strip()}),
+later AS (SELECT movie_id, revenue, CASE WHEN budget > 0 AND revenue > 0 THEN {rdiv('revenue', 'budget', 4, 12)} END AS roi
+          FROM merged),
+b AS (SELECT genre_id, {_FIGURES} FROM films JOIN mg USING (movie_id) GROUP BY 1),
+a AS (SELECT genre_id, {_FIGURES} FROM later JOIN mg USING (movie_id) GROUP BY 1)
+SELECT genre_id, genre_name, b.films AS films_before, coalesce(a.films, 0) AS films_after,
+       b.revenue_millions AS revenue_millions_before,
+       coalesce(a.revenue_millions, CAST(0 AS DECIMAL(24,1))) AS revenue_millions_after,
+       b.avg_roi AS avg_roi_before, a.avg_roi AS avg_roi_after
+FROM b JOIN genres USING (genre_id) LEFT JOIN a USING (genre_id)
+""")
+
+BUILD_FILM_DOCUMENTS_SQL = """
+WITH m AS (SELECT DISTINCT ON (movie_id) * FROM movies), c AS (SELECT DISTINCT ON (movie_id) * FROM credits),
+billed AS (SELECT movie_id, x.name AS name, min(CAST(x."order" AS INTEGER)) AS place
+           FROM (SELECT movie_id, unnest(from_json(cast_raw, '[{"name":"VARCHAR","order":"VARCHAR"}]')) AS x FROM c)
+           WHERE x.name IS NOT NULL GROUP BY 1, 2),
+actors AS (SELECT movie_id, list(name ORDER BY place NULLS LAST, name) AS actors FROM billed GROUP BY 1),
+directors AS (SELECT movie_id, list(DISTINCT x.name ORDER BY x.name) AS directors
+              FROM (SELECT movie_id, unnest(from_json(crew_raw, '[{"name":"VARCHAR","job":"VARCHAR"}]')) AS x FROM c)
+              WHERE x.name IS NOT NULL AND x.job = 'Director' GROUP BY 1)
+SELECT movie_id, title, CAST(year(release_date) AS INTEGER) AS release_year, """ + ", ".join(f"""
+       coalesce(list_sort(list_distinct(list_transform(from_json({column}, '[{{"name":"VARCHAR"}}]'), lambda x: x.name))), [])
+       AS {name}""" for column, name in (("genres_raw", "genres"), ("keywords_raw", "keywords"),
+                                         ("production_companies_raw", "companies"))) + """,
+       coalesce(directors, []) AS directors, coalesce(actors, []) AS actors
+FROM m LEFT JOIN directors USING (movie_id) LEFT JOIN actors USING (movie_id)
+"""

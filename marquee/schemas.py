@@ -50,3 +50,5 @@ GENRE_ELEMENT = "array<struct<id:string,name:string>>"
 CAST_ELEMENT = "array<struct<name:string,order:string>>"
 CREW_ELEMENT = "array<struct<name:string,job:string>>"
 KEYWORD_ELEMENT = "array<struct<id:string>>"
+COMPANY_ELEMENT = "array<struct<id:string,name:string>>"
+COUNTRY_ELEMENT = "array<struct<iso_3166_1:string>>"

@@ -8,12 +8,12 @@ from __future__ import annotations
 
 import pytest
 
-from marquee.plans import (advanced, business, change_feed, exploratory, genre_reports, past_states,
-                           people, prepare, quality, report_sql, sketch_reports)
+from marquee.plans import (advanced, business, change_feed, exploratory, film_documents, genre_reports,
+                           market, past_states, people, prepare, quality, report_sql, sketch_reports)
 from marquee.testing import duckdb_rows, same_rows, spark_rows
 
 MODULES = [prepare, quality, exploratory, advanced, business, people, genre_reports, change_feed,
-           past_states, sketch_reports]
+           past_states, market, film_documents, sketch_reports]
 
 
 def _job(name):
