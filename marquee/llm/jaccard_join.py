@@ -280,13 +280,15 @@ def linked_pairs(sets: list[np.ndarray], side: np.ndarray, percent: int) -> Iter
 
 def _links(percent: int):
     def run(table: pa.Table) -> pa.Table:
+        if table.column("i")[0] != table.column("j")[0] and len(table.column("slice").unique()) == 1:
+            table = table.slice(0, 0)  # the other slice is empty, and this one has a cell of its own
         _, once = np.unique(np.asarray(table.column("id")), return_index=True)
         table = table.take(pa.array(once))
         ids, weight = np.asarray(table.column("id")), np.asarray(table.column("weight"))
         sets = [np.asarray(s.values).view(np.uint64) for s in table.column("shingles")]
         own = np.asarray(table.column("slice"))
         links, label = np.zeros(len(ids), np.int64), np.arange(len(ids))
-        for x, y in linked_pairs(sets, own, percent):
+        for x, y in linked_pairs(sets, own, percent) if sets else ():
             np.add.at(links, x, weight[y])
             np.add.at(links, y, weight[x])
             while (apart := label[x] != label[y]).any():
@@ -364,6 +366,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                      F.least("slice", "other").alias("i"), F.greatest("slice", "other").alias("j")))
     links = tables.write(dealt.groupBy("block", "i", "j").applyInArrow(
         _links(percent), "u long, v long, links long"), "links")
+    tables.drop("sets")
+    for done in range(step + 1):
+        tables.drop(f"members-{done}")
 
     groups = component_labels(links.select("u", "v"))
     degrees = links.groupBy("u").agg(F.sum("links").alias("links"))

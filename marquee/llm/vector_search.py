@@ -10,6 +10,7 @@ the worst score that some query would still keep.
 
 from __future__ import annotations
 
+import heapq
 import math
 
 import numpy as np
@@ -21,6 +22,7 @@ from marquee.session import ship_package
 from marquee.sources.tables import read_table
 
 SCALE = 1024.0
+LONGEST = 2.0 ** 31  # the product of two shorter vectors fits a long
 VALUES_PER_CELL = 1 << 23
 DIMENSIONS_PER_BLOCK = 16
 QUERIES_AT_ONCE = 64
@@ -83,6 +85,38 @@ def best_matches(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, ca
     return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 3
 
 
+def matches_of_any_length(query_ids: np.ndarray, queries: pa.ChunkedArray, ids: np.ndarray, candidates: pa.ChunkedArray,
+                          k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """:func:`best_matches`, with pairs that may leave the range of a long worked out in exact integers."""
+    with np.errstate(over="ignore"):
+        asked, given = whole_vectors(queries), whole_vectors(candidates)
+        long_asked, long_given = (~(np.square(m).sum(axis=1) < LONGEST ** 2) for m in (asked, given))
+    found = [[], [], []]
+
+    def keep(q: np.ndarray, rows: tuple[np.ndarray, ...]) -> None:
+        for column, values in zip(found, (q[rows[0]], *rows[1:])):
+            column.append(values)
+
+    short_asked, short_given = np.flatnonzero(~long_asked), np.flatnonzero(~long_given)
+    keep(short_asked, best_matches(query_ids[short_asked], asked[short_asked], ids[short_given], given[short_given], k))
+    for q in np.flatnonzero(long_asked | long_given.any()):
+        query = [exact_floor(x) for x in queries[int(q)].as_py()]
+        scores = []
+        for c in range(len(ids)) if long_asked[q] else np.flatnonzero(long_given):
+            score = sum(a * exact_floor(x) for a, x in zip(query, candidates[int(c)].as_py()))
+            if ids[c] != query_ids[q] and abs(score) < 1 << 63:
+                scores.append((-score, int(ids[c])))
+        best = heapq.nsmallest(k, scores)
+        keep(np.array([q]), (np.zeros(len(best), np.int64), np.array([i for _, i in best], np.int64),
+                             np.array([-s for s, _ in best], np.int64)))
+    return tuple(np.concatenate(column) for column in found)
+
+
+def exact_floor(x: float) -> int:
+    """``SCALE * x`` rounded down, for any finite x."""
+    return int(SCALE) * int(x) if abs(x) > 2.0 ** 60 else math.floor(SCALE * x)
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "vec_id",
             vector_col: str = "embedding") -> DataFrame:
     """The ``k`` rows of ``vectors`` with the highest inner product for each row of ``queries``.
@@ -92,12 +126,12 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "
     smaller id.  Rows with the query's id are not its candidates; a repeated
     candidate row counts each time, a repeated query row is answered once.
     Rows without an id or a vector take no part, nor do vectors with a null or
-    non-finite component or longer than 2**21, whose scores may exceed a long.
+    non-finite component.  A pair whose score does not fit a long is left out.
     Vectors of different dimensions compare as if the shorter ended in zeros.
     """
     spark = vectors.sparkSession
     ship_package(spark)
-    usable = f"id is not null and aggregate(v, 0D, (s, x) -> s + cast(x as double) * x) < {2.0 ** 42}D"
+    usable = "id is not null and not exists(v, x -> x is null or isnan(x) or abs(cast(x as double)) = double('infinity'))"
     rows, asked = (df.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("v")).where(usable)
                    for df in (vectors, queries))
     asked = asked.distinct().withColumn("query", F.xxhash64("id", "v"))
@@ -106,9 +140,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "
     bands = max(math.ceil(asked.selectExpr(values).first().n / VALUES_PER_CELL), 1)
 
     def search(table: pa.Table, others: pa.Table) -> pa.Table:
-        row, match, score = best_matches(
-            np.asarray(table["id"], np.int64), whole_vectors(table["v"]),
-            np.asarray(others["id"], np.int64), whole_vectors(others["v"]), k)
+        row, match, score = matches_of_any_length(
+            np.asarray(table["id"], np.int64), table["v"], np.asarray(others["id"], np.int64), others["v"], k)
         return pa.table({"query_id": table["id"].take(pa.array(row)), "query": table["query"].take(pa.array(row)),
                          "match": pa.array(match), "score": pa.array(score)})
 

@@ -89,3 +89,13 @@ def test_large_group_is_compared_in_pieces(monkeypatch):
     sets = [np.append(base, np.uint64(100 + i // 2)) for i in range(1500)]
     pieces = [len(x) for x, _ in jaccard_join.linked_pairs(sets, np.zeros(1500, int), 90)]
     assert sum(pieces) == 1500 * 1499 // 2 and max(pieces) <= 20_000
+
+
+def test_links_with_more_slices_than_sets(spark, monkeypatch):
+    """Some slices of a small group are empty; each link still counts once."""
+    monkeypatch.setattr(jaccard_join, "SETS_PER_SLICE", 1)
+    words = [f"w{k}" for k in range(200)]
+    rows = [(i, " ".join(words[:100 + i] + [f"x{i}"] + words[101 + i:])) for i in range(6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in jaccard_join.near_duplicates(docs).collect()}
+    assert got == direct(rows, 5, 80) and {links for *_, links in got.values()} == {5}

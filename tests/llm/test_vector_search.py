@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+from fractions import Fraction
 
 import pytest
 
@@ -14,10 +15,11 @@ SCHEMA = "vec_id long, embedding array<double>, score int"
 
 def direct(rows, queries, k):
     usable = lambda r: r[0] is not None and r[1] is not None and all(x is not None and math.isfinite(x) for x in r[1])
-    whole = lambda v: [math.floor(1024 * x) for x in v]
+    whole = lambda v: [math.floor(1024 * Fraction(x)) for x in v]
     found = set()
     for q, v, _ in filter(usable, queries):
         scores = sorted((-sum(a * b for a, b in zip(whole(v), whole(w))), i) for i, w, _ in filter(usable, rows) if i != q)
+        scores = [(s, i) for s, i in scores if abs(s) < 2 ** 63]
         found |= {(q, n + 1, i, -s) for n, (s, i) in enumerate(scores[:k])}
     return found
 
@@ -29,7 +31,8 @@ def test_equals_search_through_all_pairs(spark, size, scale, monkeypatch):
     rows = [(i, [scale * rng.choice([-1, -0.5, 0, 0.3, 0.7]) * rng.random() ** 3 for _ in range(size)], 0) for i in range(700)]
     rows += [(1000 + i, rows[5][1], 0) for i in range(30)]
     odd = [(None, rows[1][1], 0), (2000, None, 0), (2100, [None] * size, 0), (2200, [math.nan] * size, 0),
-           (2300, [math.inf] * size, 0), (2400, [], 0), (2500, rows[2][1][:2], 0)]
+           (2300, [math.inf] * size, 0), (2400, [], 0), (2500, rows[2][1][:2], 0),
+           (2601, [3e9] + [0.0] * (size - 1), 0), (2700, [0.0, 4e9], 0), (2801, [1e200, 1e-9], 0), (2900, [7e300], 0)]
     rows += odd + [rows[7]]
     queries = [r for r in rows if r[0] is not None and r[0] % 100 == 0]
     df = spark.createDataFrame(rows, SCHEMA)
