@@ -10,6 +10,8 @@ at each document alone and moves no text.
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from marquee.sources.tables import read_table
 WORD = r"[^\x20\x09-\x0D]+"
 BUCKET_BITS = 12
 FIRST = -(1 << 63)
+EXACT = 100
 
 
 def capped_shares(sizes: dict, weights: dict, cap: float) -> dict:
@@ -115,7 +118,7 @@ def plan_mix(sizes: DataFrame, quotas: dict[str, float], max_repeats: int = 3) -
     near = sizes.select("members", bucket, "size", "place").join(F.broadcast(hit), ["members", "bucket"])
     reached = F.expr("sum(size) over (partition by cut order by place, size rows unbounded preceding)")
     places = {r.cut: r for r in near.withColumn("reached", reached).groupBy("cut", "bucket").agg(
-        F.min(F.when(2 * F.col("reached") - F.col("size") > 2 * F.col("rest"), F.col("place"))).alias("place")).collect()}
+        F.min(F.when(F.col("reached") > F.col("rest"), F.col("place"))).alias("place")).collect()}
 
     plans = {}
     for members, cut, member, repeat, offset in ends:
@@ -139,6 +142,67 @@ def takes(sizes: DataFrame, plan: DataFrame, max_repeats: int = 3) -> DataFrame:
             .drop("cuts"))
 
 
+def nearest_sum(sizes: list[int], goal: int) -> list[int]:
+    """Places of the sizes whose sum comes nearest to ``goal``: large ones as they fit, then the best of the rest."""
+    chosen = []
+    for k, size in enumerate(sizes[:-EXACT]):
+        if size <= goal:
+            chosen.append(k)
+            goal -= size
+    start, sums = max(len(sizes) - EXACT, 0), [1]  # bit s is set if some of the sizes so far add up to s
+    for size in sizes[start:]:
+        sums.append((sums[-1] | sums[-1] << size) & ((1 << 2 * goal + 1) - 1))
+    reached = min((abs(goal - s), s) for s in range(2 * goal + 1) if sums[-1] >> s & 1)[1] if goal else 0
+    for k in range(len(sums) - 1, 0, -1):
+        if not sums[k - 1] >> reached & 1:
+            chosen.append(start + k - 1)
+            reached -= sizes[start + k - 1]
+    return chosen
+
+
+def fillers(taken: DataFrame, quotas: dict[str, float], max_repeats: int = 3) -> DataFrame:
+    """Documents to take more often, so that each source comes as near its quota as its documents allow.
+
+    ``taken`` is from :func:`takes`.  What a source lacks is less than one of its
+    documents.  A few of each size can fill that, so the driver gets only as many as
+    the gap can hold, chosen by their seeded places.  Returns place, and in ``more``
+    the source once for each further time.
+    """
+    spark = taken.sparkSession
+    got = {r.member: r.words for r in taken.select(F.explode("takes").alias("member"), "size")
+           .groupBy("member").agg(F.sum("size").alias("words")).collect()}
+    lacking = {m: round(q - got.get(m, 0)) for m, q in quotas.items() if q - got.get(m, 0) >= 1}
+    gaps = spark.createDataFrame(list(lacking.items()), "member string, gap long")
+    spare = (taken.where((F.col("size") > 0) & (F.size("takes") < max_repeats)).select(
+        F.element_at("members", (F.pmod("place", F.size("members")) + 1).cast("int")).alias("member"), "size", "place",
+        F.explode(F.sequence(F.size("takes"), F.lit(max_repeats - 1))).alias("times"),
+        F.floor(F.log2("size")).cast("int").alias("class"))
+        .join(F.broadcast(gaps), "member").where(F.col("size") <= 2 * F.col("gap")).drop("gap"))
+    counts = {(r.member, r["class"]): r["count"] for r in spare.groupBy("member", "class").count().collect()}
+    shares = []
+    for member, gap in lacking.items():
+        for size in range(gap.bit_length(), -1, -1):
+            if count := counts.get((member, size)):
+                shares.append((member, size, 4 * (gap / 2 ** size + 4) / count))
+                gap = max(gap - count * 2 ** size, min(gap, 2 ** (size + 1)))
+    some = spare.join(F.broadcast(spark.createDataFrame(shares, "member string, class int, share double")), ["member", "class"]).where(
+        F.col("place") / 2.0 ** 64 + 0.5 < F.col("share")).groupBy("member", "class", "times", "place").agg(F.sum("size").alias("size"))
+    found = defaultdict(list)
+    for r in sorted(some.collect(), key=lambda r: (-r["class"], r.times, r.place)):
+        found[r.member].append((r.size, r.place))
+    more = defaultdict(list)
+    for member, rows in found.items():
+        for k in nearest_sum([size for size, _ in rows], lacking[member]):
+            more[rows[k][1]].append(member)
+    return spark.createDataFrame(list(more.items()), "place long, more array<string>")
+
+
+def with_fillers(taken: DataFrame, more: DataFrame) -> DataFrame:
+    """``taken`` with the documents in ``more``, which are few, taken more often."""
+    return taken.join(F.broadcast(more), "place", "left").withColumn(
+        "takes", F.concat("takes", F.coalesce("more", F.array()))).drop("more")
+
+
 def source_quotas(sizes: DataFrame, weights: tuple[float, ...] = (1, 2, 3), cap: float = 3) -> tuple[dict, dict]:
     """Words of each source and its quota; sources in name order, null last, take the weights in turn."""
     totals = {r.member: r.words for r in sizes.select(F.explode("members").alias("member"), "size")
@@ -155,7 +219,8 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     totals, quotas = source_quotas(sizes)
     targets = spark.createDataFrame([([m], totals[m], quotas[m]) for m in totals],
                                     "members array<string>, source_size long, target double")
-    return takes(sizes, plan_mix(sizes, quotas)).join(F.broadcast(targets), "members").select(
+    taken = takes(sizes, plan_mix(sizes, quotas))
+    return with_fillers(taken, fillers(taken, quotas)).join(F.broadcast(targets), "members").select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.size("takes")).alias("taken"))
 
 
@@ -163,6 +228,7 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     """The mixed corpus: each document as often as the mix takes it, with the columns of ``docs``."""
     rows = measured(docs, F.array("source"))
     sizes = StagedTables(docs.sparkSession, "mixing").write(rows.select("members", "size", "place"), "sizes")
-    plan = plan_mix(sizes, source_quotas(sizes)[1])
-    return takes(rows, plan).withColumn("taken_for", F.explode("takes")).select(
+    quotas = source_quotas(sizes)[1]
+    plan = plan_mix(sizes, quotas)
+    return with_fillers(takes(rows, plan), fillers(takes(sizes, plan), quotas)).withColumn("taken_for", F.explode("takes")).select(
         *[F.col("doc").getField(c).alias(c) for c in docs.columns])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -35,7 +36,38 @@ def test_each_source_near_its_target(spark, table_folder):
     want = mixing.capped_shares(dict(words), {s: (1, 2, 3)[k % 3] for k, s in enumerate(order)}, 3)
     for r in got:
         assert r.source_size == words[source[r.doc_id]] and r.target == pytest.approx(want[source[r.doc_id]])
-    assert all(abs(taken[s] - want[s]) <= 90 for s in words)
+    assert all(abs(taken[s] - want[s]) <= 2 for s in words)
+
+
+def test_one_very_large_document(spark, table_folder):
+    """Where the cut meets a document larger than the quota, smaller ones fill the quota."""
+    rows = [(i, "w " * (i % 40 + 1), "ab"[i % 2]) for i in range(400)] + [(1000, "w " * 9_000, "a"), (1001, "w " * 9, "c")]
+    folder = table_folder(documents=spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    taken, target, once = Counter(), {}, {}
+    for r in mixing.mixed_sources(spark, folder).collect():
+        s = "abc"[0 if r.doc_id == 1000 else 2 if r.doc_id == 1001 else r.doc_id % 2]
+        taken[s], target[s] = taken[s] + r.taken, r.target
+        assert r.taken in (0, r.size, 2 * r.size, 3 * r.size)
+    assert all(abs(taken[s] - target[s]) <= 0.02 * target[s] for s in target), (taken, target)
+
+
+def test_nearest_sum():
+    rng = random.Random(0)
+    for _ in range(300):
+        sizes, goal = [rng.randrange(1, 40) for _ in range(rng.randrange(9))], rng.randrange(90)
+        best = min(abs(goal - sum(some)) for n in range(len(sizes) + 1) for some in combinations(sizes, n))
+        chosen = mixing.nearest_sum(sizes, goal)
+        assert len(set(chosen)) == len(chosen) and abs(goal - sum(sizes[k] for k in chosen)) == best
+
+
+def test_small_tables_reach_their_targets(spark, small_dir, odd_dir):
+    for folder in (small_dir, odd_dir):
+        docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "source")
+        sums = (mixing.mixed_sources(spark, folder).join(docs, "doc_id").groupBy("source")
+                .agg(F.sum("taken").alias("taken"), F.max("target").alias("target"), F.min(
+                    F.when(F.col("size") > 0, F.col("size"))).alias("smallest")).collect())
+        for r in sums:
+            assert abs(r.taken - r.target) <= max(0.02 * r.target, r.smallest / 2) + 1, r
 
 
 def test_overlapping_sources_fill_all_quotas(spark):
