@@ -8,6 +8,9 @@ the SQL warehouse folder, each run in a fresh sub-folder of its own.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +27,23 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/marquee-runs/{job}-{uuid.uuid4().hex[:12]}"
 
 
+_collected: ContextVar[list | None] = ContextVar("collected", default=None)
+
+
+@contextmanager
+def collecting(found: list[StagedTables]) -> Iterator[None]:
+    """Add to ``found`` whatever tables jobs stage in this block.
+
+    A job's result reads its staged tables until it is written.  Whoever writes it
+    can then drop them with :meth:`StagedTables.drop_all`.
+    """
+    token = _collected.set(found)
+    try:
+        yield
+    finally:
+        _collected.reset(token)
+
+
 class StagedTables:
     """Intermediate tables of one job, in a fresh shared folder of its own.
 
@@ -37,6 +57,8 @@ class StagedTables:
         self.spark = spark
         self.folder = new_run_folder(spark, job)
         self.written: set[str] = set()
+        if (found := _collected.get()) is not None:
+            found.append(self)
 
     def write(self, df: DataFrame, name: str) -> DataFrame:
         df.write.option("compression", "zstd").parquet(f"{self.folder}/{name}")
@@ -48,3 +70,7 @@ class StagedTables:
         jvm = self.spark.sparkContext._jvm
         path = jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}")
         path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+    def drop_all(self) -> None:
+        for name in list(self.written):
+            self.drop(name)
