@@ -25,6 +25,7 @@ from marquee.sources.scratch import StagedTables, new_run_folder
 from marquee.sources.tables import read_table
 
 FRAME_BYTES = 1 << 20
+BYTES_PER_TASK = 16 << 20
 LEAST_SHARED_BYTES = 1000
 SEEK_FRAME, SEEK_END = 0x184D2A5E, 0x8F92EAB1
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -146,7 +147,9 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
         types = [pa.int64(), pa.string(), pa.binary(), pa.int64(), pa.string(), pa.string(), pa.int64()]
         return pa.table([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
 
-    return index.groupBy("bundle", "frame").applyInArrow(
+    # the index is small, however much there is to read: tasks follow the size of the records
+    tasks = 1 + (index.agg(F.sum("size")).first()[0] or 0) // BYTES_PER_TASK
+    return index.repartition(tasks, "bundle", "frame").groupBy("bundle", "frame").applyInArrow(
         run, "page_id long, url string, payload binary, payload_bytes long, payload_digest string, "
              "record_type string, refers_to long")
 
