@@ -3,9 +3,9 @@
 ``percent_rank()`` and ``ntile()`` over an unpartitioned window make Spark
 move every row into one task.  Instead, positions are computed from counts:
 
-1. Count rows per (value, tie-break bucket).  Buckets are ranges of the
-   tie-break column, so a value held by a third of all rows is still split
-   into many window partitions.
+1. Count rows per (value, tie-break bucket).  Buckets are ranges between
+   quantiles of the tie-break column, so a value held by a third of all rows
+   is still split into many window partitions, wherever the column's values lie.
 2. A running sum over that small count table gives, for every cell, the
    rows that sort before it.  The table is broadcast back to the rows.
 3. ``row_number()`` inside each (value, bucket) partition adds the offset
@@ -17,8 +17,6 @@ treat null as the largest value.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,6 +46,15 @@ def value_counts(df: DataFrame, value: str) -> DataFrame:
             .withColumn("n", F.sum("cnt").over(Window.partitionBy())))
 
 
+def _bucket_of(col: Column, edges: list, first: int = 0) -> Column:
+    """How many of the sorted edges are below a value, by bisection."""
+    if not edges:
+        return F.lit(first)
+    middle = len(edges) // 2
+    return F.when(col <= F.lit(edges[middle]), _bucket_of(col, edges[:middle], first)).otherwise(
+        _bucket_of(col, edges[middle + 1:], first + middle + 1))
+
+
 def positions(df: DataFrame, value: str, tiebreak: str, buckets: int | None = None) -> DataFrame:
     """Add ``position`` (1-based order by value, then tie-break), ``below`` and ``n``.
 
@@ -55,14 +62,13 @@ def positions(df: DataFrame, value: str, tiebreak: str, buckets: int | None = No
     Rows equal in both columns get distinct, interchangeable positions.
     """
     buckets = buckets or _buckets(df)
-    lo, hi = df.agg(F.min(tiebreak), F.max(tiebreak)).first()
-    if lo is None:
+    edges = df.agg(F.percentile_approx(tiebreak, [k / buckets for k in range(1, buckets + 1)], 100 * buckets)).first()[0]
+    if edges is None:
         return (df.withColumn("position", F.lit(None).cast("long"))
                 .withColumn("below", F.lit(None).cast("long"))
                 .withColumn("n", F.lit(None).cast("long")))
-    width = max(math.ceil((hi - lo + 1) / buckets), 1)
     keyed = df.withColumn("_null", F.col(value).isNull()).withColumn(
-        "_bucket", F.floor((F.col(tiebreak) - F.lit(lo)) / F.lit(width)))
+        "_bucket", _bucket_of(F.col(tiebreak), sorted(set(edges[:-1]))))
     cells = keyed.groupBy("_null", value, "_bucket").agg(F.count("*").alias("_cnt"))
     ordered = Window.orderBy("_null", value, "_bucket").rowsBetween(
         Window.unboundedPreceding, -1)

@@ -2,7 +2,7 @@
 
 ``Catalog.read(spark, folder)`` accepts either a folder of raw exports
 (``movies``, ``credits``) or a folder written by the preparation job, which
-also holds ``genres`` and carries roi and profit on ``movies``.  From raw
+also holds ``genres`` and the film-by-genre facts, and carries roi and profit on ``movies``.  From raw
 exports the preparation is a lazy projection, so reports still read only the
 columns they need.
 """
@@ -23,11 +23,13 @@ class Catalog:
     """Prepared movies, credits and the genre lookup of one catalogue."""
 
     def __init__(self, movies: DataFrame, credits: DataFrame | None,
-                 genres: DataFrame | None = None, raw_movies: DataFrame | None = None):
+                 genres: DataFrame | None = None, raw_movies: DataFrame | None = None,
+                 facts: DataFrame | None = None):
         self.movies = movies
         self.credits = credits
         self._genres = genres
         self.raw_movies = raw_movies
+        self._facts = facts
 
     @classmethod
     def from_raw(cls, movies: DataFrame, credits: DataFrame | None = None) -> "Catalog":
@@ -38,7 +40,8 @@ class Catalog:
         movies = read_table(spark, folder, "movies")
         credits = read_table(spark, folder, "credits") if with_credits else None
         if "roi" in movies.columns:
-            return cls(movies, credits, read_optional(spark, folder, "genres"))
+            return cls(movies, credits, read_optional(spark, folder, "genres"),
+                       facts=read_optional(spark, folder, "movie_genre_facts"))
         return cls.from_raw(movies, credits)
 
     @cached_property
@@ -48,5 +51,10 @@ class Catalog:
         return bounded_broadcast(source)
 
     def genre_rows(self, *cols: str) -> DataFrame:
-        """Film rows (repeats kept) times their distinct genres, with genre_name."""
+        """Film rows (repeats kept) times their distinct genres, with genre_name.
+
+        They come from the stored facts if those hold the columns, else from the JSON lists.
+        """
+        if self._facts is not None and set(cols) <= set(self._facts.columns):
+            return self._facts.select(*cols, "genre_id", "genre_name")
         return genre_rows(self.movies, self.genres, *cols)

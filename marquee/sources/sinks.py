@@ -9,7 +9,7 @@ assumes a single writer per target.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.sources.tables import read_optional
@@ -26,10 +26,9 @@ def insert_new_keys(spark: SparkSession, rows: DataFrame, folder: str, name: str
     existing = read_optional(spark, folder, name)
     if existing is not None:
         incoming = incoming.join(existing.select(*keys), keys, "left_anti")
-    # The target's file list is fixed when it is read above, so counting and
-    # then appending see the same existing keys and never the files this
-    # insert writes, even when tasks are retried.
-    added = incoming.count()
-    if added:
-        incoming.write.mode("append").parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    return added
+    # Counted while it is written, so the input is computed once.  The target's file
+    # list is fixed when it is read above, so retried tasks see the same existing keys.
+    written = Observation()
+    incoming.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(
+        f"{folder.rstrip('/')}/{name}.parquet")
+    return written.get["rows"]

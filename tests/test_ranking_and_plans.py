@@ -9,8 +9,8 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from marquee.operators.ranking import ntile_of, percent_rank_of, positions
-from marquee.plans import advanced, business, exploratory
+from marquee.operators.ranking import _bucket_of, ntile_of, percent_rank_of, positions
+from marquee.plans import advanced, business, exploratory, prepare
 
 ratings = st.one_of(st.none(), st.integers(0, 6).map(lambda v: Decimal(v).scaleb(-1)))
 
@@ -85,3 +85,22 @@ def test_no_python_in_report_plans(spark, small_dir):
     for job in (exploratory.top_grossing, advanced.director_roi, business.rating_band_comparison):
         plan = _plan(job(spark, small_dir))
         assert "Python" not in plan
+
+
+def test_one_far_off_id_does_not_fill_a_single_bucket(spark):
+    df = spark.range(1000).selectExpr("if(id = 0, 1L << 60, id) as movie_id", "cast(7 as decimal(3,1)) as r")
+    edges = df.agg(F.percentile_approx("movie_id", [0.25, 0.5, 0.75])).first()[0]
+    sizes = [r["count"] for r in df.groupBy(_bucket_of(F.col("movie_id"), edges)).count().collect()]
+    assert len(sizes) == 4 and max(sizes) < 300
+    ranked = positions(df, "r", "movie_id", buckets=4)
+    assert [r.movie_id for r in ranked.orderBy("position").collect()] == [*range(1, 1000), 1 << 60]
+
+
+def test_genre_reports_on_a_prepared_folder_parse_no_json(spark, small_dir, tmp_path):
+    folder = str(tmp_path / "prepared")
+    prepare.setup_and_clean_catalog(spark, small_dir, folder)
+    for report in (exploratory.genre_ratings, exploratory.genre_popularity, advanced.above_genre_roi, advanced.genre_revenue_share,
+                   advanced.revenue_rank_in_genre, business.hidden_gems, business.mid_budget_genre_roi):
+        prepared = report(spark, folder)
+        assert "from_json" not in prepared._jdf.queryExecution().toString()
+        assert prepared.collect() == report(spark, small_dir).collect()
