@@ -339,7 +339,7 @@ SELECT 'credits', movie_id, count(*), count(DISTINCT md5(CAST(c AS VARCHAR))) =
 FROM credits c GROUP BY movie_id HAVING count(*) >= 2
 """
 
-_VALID_EVENTS = """
+VALID_EVENTS = """
 ev AS (SELECT DISTINCT ON (change_id) * FROM movie_changes),
 rules AS (
   SELECT change_id, movie_id, unnest(list_filter([
@@ -357,7 +357,7 @@ rules AS (
 valid AS (SELECT * FROM ev WHERE change_id NOT IN (SELECT change_id FROM rules))
 """
 
-VALIDATE_MOVIE_CHANGES_SQL = f"WITH {_VALID_EVENTS.strip()}\nSELECT change_id, movie_id, reason FROM rules"
+VALIDATE_MOVIE_CHANGES_SQL = f"WITH {VALID_EVENTS.strip()}\nSELECT change_id, movie_id, reason FROM rules"
 
 LATE_CHANGE_REPORT_SQL = """
 WITH ev AS (SELECT DISTINCT ON (change_id) * FROM movie_changes)
@@ -367,7 +367,7 @@ FROM ev WHERE epoch_us(received_at) - epoch_us(changed_at) > 3600000000
 """
 
 TRENDING_MOVIES_DAILY_SQL = f"""
-WITH {_VALID_EVENTS.strip()},
+WITH {VALID_EVENTS.strip()},
 d AS (SELECT CAST(changed_at AT TIME ZONE 'UTC' AS DATE) AS day, movie_id, count(*) AS events FROM valid GROUP BY 1, 2),
 r AS (SELECT *, CAST(row_number() OVER (PARTITION BY day ORDER BY events DESC, movie_id) AS INTEGER) AS day_rank FROM d)
 SELECT day, movie_id, events, day_rank FROM r WHERE day_rank <= 10
@@ -378,7 +378,7 @@ _FIELDS = ["budget", "revenue", "runtime", "release_date", "status", "vote_avera
            "popularity"]
 
 APPLY_MOVIE_CHANGES_SQL = f"""
-WITH {_VALID_EVENTS.strip()},
+WITH {VALID_EVENTS.strip()},
 cat AS (SELECT DISTINCT ON (movie_id) * FROM movies),
 lat AS (SELECT movie_id, bool_or(change_type = 'delete') AS deleted,
         {", ".join(_LATEST.format(f=f) for f in _FIELDS)} FROM valid GROUP BY movie_id)
@@ -396,7 +396,7 @@ FROM cat LEFT JOIN lat ON cat.movie_id = lat.movie_id WHERE NOT coalesce(lat.del
 _SNAPSHOT_FIELDS = ["budget", "revenue", "release_date", "status", "vote_average", "vote_count"]
 
 MONTHLY_CATALOG_SNAPSHOTS_SQL = f"""
-WITH {_VALID_EVENTS.strip()},
+WITH {VALID_EVENTS.strip()},
 cat AS (SELECT DISTINCT ON (movie_id) * FROM movies),
 dates AS (SELECT DISTINCT date_trunc('month', received_at AT TIME ZONE 'UTC') + INTERVAL 1 MONTH AS d FROM valid),
 snap AS (SELECT d AT TIME ZONE 'UTC' AS as_of FROM dates),
@@ -409,7 +409,7 @@ WHERE NOT coalesce(lat.deleted, false)
 """
 
 COMPACT_CHANGE_LOG_SQL = f"""
-WITH {_VALID_EVENTS.strip()},
+WITH {VALID_EVENTS.strip()},
 lat AS (SELECT movie_id, bool_or(change_type = 'delete') AS deleted, max(changed_at) AS last_changed_at,
         {", ".join(_LATEST.format(f=f) for f in _FIELDS)} FROM valid GROUP BY movie_id)
 SELECT movie_id, deleted, {", ".join(f"CASE WHEN NOT deleted THEN {f} END AS {f}" for f in _FIELDS)}, last_changed_at
@@ -417,7 +417,7 @@ FROM lat
 """
 
 MOVIE_CHANGE_HISTORY_SQL = f"""
-WITH {_VALID_EVENTS.strip()},
+WITH {VALID_EVENTS.strip()},
 k AS (SELECT movie_id, changed_at, max(change_id) AS change_id FROM valid
       WHERE change_type = 'update' AND vote_count IS NOT NULL GROUP BY 1, 2)
 SELECT k.movie_id, k.changed_at AS valid_from,
