@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.sources.scratch import StagedTables
+
 TOTAL_KEY = "\u0000items"
 
 
@@ -47,8 +49,10 @@ def heavy_hitters(items: DataFrame, column: str, share: float, counters: int) ->
     Returns (item, estimate, total).  With counters >= 4 / share, every item
     above twice the share is reported and none below the share.
     """
-    summaries = items.select(F.col(column).alias("item")).where(F.col("item").isNotNull()) \
-        .mapInPandas(_summaries(counters), "item string, estimate long")
+    # written first, because both the counts and their total are read from them
+    summaries = StagedTables(items.sparkSession, "heavy-hitters").write(
+        items.select(F.col(column).alias("item")).where(F.col("item").isNotNull())
+        .mapInPandas(_summaries(counters), "item string, estimate long"), "summaries")
     merged = summaries.groupBy("item").agg(F.sum("estimate").alias("estimate"))
     # The item total is a single row: broadcasting it makes the join one
     # pass over the items, not a product of two tables.

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.json_lists import parse_list
 from marquee.operators.joins import lookup_join
-from marquee.operators.ranking import ntile_of, positions
+from marquee.operators.ranking import positions
 from marquee.plans.catalog import Catalog
 from marquee.schemas import GENRE_ELEMENT
 
@@ -78,18 +78,21 @@ def revenue_regression(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def great_film_classifier(spark: SparkSession, folder: str, votes_over: int = 200) -> DataFrame:
-    """Score in [0, 1] that a held-out well-voted film lands in the top rating decile."""
+    """Score in [0, 1], higher for held-out well-voted films likelier to land in the top rating decile.
+
+    The model learns where each film stands in the rating order, from 0 to 1.  All
+    films say something about that, while a yes or no on the top decile would leave a
+    small catalogue with too few positive examples.
+    """
     cat = Catalog.read(spark, folder, with_credits=False)
     films = _films(cat).where((F.col("vote_count") > votes_over) & (F.col("budget") > 0)
                               & (F.col("runtime") > 0))
-    ranked = positions(films, "vote_average", "movie_id").withColumn(
-        "label", (ntile_of(F.col("position"), F.col("n"), 10) == 10).cast("double"))
-    data = _tabular(ranked)
+    data = _tabular(positions(films, "vote_average", "movie_id").withColumn("label", F.col("position") / F.col("n")))
     model = Pipeline(stages=_tabular_stages() + [
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01)
+        LinearRegression(featuresCol="features", labelCol="label", regParam=0.01)
     ]).fit(data.where(~held_out()))
     return model.transform(data.where(held_out())).select(
-        "movie_id", vector_to_array("probability")[1].alias("score"))
+        "movie_id", F.greatest(F.lit(0.0), F.least(F.lit(1.0), "prediction")).alias("score"))
 
 
 def genre_from_overview(spark: SparkSession, folder: str, threshold: float = 0.4) -> DataFrame:

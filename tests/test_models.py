@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import json
 import math
+from pathlib import Path
 
 import duckdb
+import pytest
 
 from marquee.plans import models
 
@@ -33,6 +35,20 @@ def test_classifier_scores_held_out_films(spark, small_dir):
     assert rows and all(r.movie_id % 5 == 0 and 0.0 <= r.score <= 1.0 for r in rows)
 
 
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_classifier_ranks_great_films_higher(spark, mid_dir, size):
+    """Area under the ROC curve on held-out films, for few and for many positives."""
+    folder = str(Path(mid_dir).parent / size)
+    great = dict(duckdb.connect().execute(
+        f"SELECT movie_id, ntile(10) OVER (ORDER BY vote_average NULLS LAST, movie_id) = 10 FROM (SELECT DISTINCT ON (movie_id) * "
+        f"FROM read_parquet('{folder}/movies.parquet')) WHERE vote_count > 200 AND budget > 0 AND runtime > 0").fetchall())
+    scores = {True: [], False: []}
+    for r in models.great_film_classifier(spark, folder).collect():
+        scores[great[r.movie_id]].append(r.score)
+    above = sum((a > b) + (a == b) / 2 for a in scores[True] for b in scores[False])
+    assert above / (len(scores[True]) * len(scores[False])) >= 0.55
+
+
 def test_genre_tagging_quality(spark, mid_dir):
     truth = {(m, e["name"]) for m, _, _, _, g, o in _films(mid_dir)
              if m % 5 == 0 and o and o.strip() and g for e in json.loads(g)}
