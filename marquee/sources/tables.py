@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -17,12 +16,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def read_optional(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
     """Read a table, or return None when the folder holds no such table."""
-    try:
-        return read_table(spark, folder, name)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return None
-        raise
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        return None
+    return read_table(spark, folder, name)
 
 
 def write_table(df: DataFrame, folder: str, name: str, mode: str = "overwrite",

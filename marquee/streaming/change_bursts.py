@@ -36,7 +36,10 @@ def merge_bursts(bursts: DataFrame, quiet_seconds: int) -> DataFrame:
 
 def start_change_bursts(changes: DataFrame, table_dir: str, checkpoint: str, quiet_minutes: int = 30,
                         latest_days: int = 14, available_now: bool = True) -> StreamingQuery:
-    """Keep the bursts of a change feed that is read in order of arrival below ``table_dir``.
+    """Keep the bursts of a change feed below ``table_dir``.
+
+    The feed must be read in order of arrival, as a folder is whose files are
+    written one after another: an open burst is closed by what arrived last.
 
     Changes that arrive more than ``latest_days`` after they happened go to
     ``too_late`` and count nowhere else.  ``seen`` holds the ids of counted changes;
