@@ -10,6 +10,9 @@ across partitions); nothing is collected to the driver but model weights.
 
 from __future__ import annotations
 
+from multiprocessing.pool import ThreadPool
+
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -17,7 +20,7 @@ from pyspark.ml.feature import (CountVectorizer, HashingTF, IDF, StandardScaler,
                                 StringIndexer, OneHotEncoder, RegexTokenizer, VectorAssembler)
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.json_lists import parse_list
@@ -25,8 +28,11 @@ from marquee.operators.joins import lookup_join
 from marquee.operators.ranking import positions
 from marquee.plans.catalog import Catalog
 from marquee.schemas import GENRE_ELEMENT
+from marquee.sources.scratch import StagedTables
 
 HOLD_OUT = 5
+#: Genre models trained side by side; each keeps the training features in memory or on disk while it learns.
+MODELS_AT_ONCE = 4
 
 
 def held_out(col: str = "movie_id"):
@@ -100,33 +106,42 @@ def genre_from_overview(spark: SparkSession, folder: str, threshold: float = 0.4
 
     TF-IDF features feed one logistic regression per genre; a film gets every
     genre scoring above ``threshold``, and at least its best-scoring genre.
+    The features are stored once for all models, and one pass over the
+    held-out films applies every model.
     """
     cat = Catalog.read(spark, folder, with_credits=False)
-    films = _films(cat).where((F.length(F.trim("overview")) > 0) & (F.size("genre_names") > 0)) \
-        .select("movie_id", "overview", "genre_names")
+    tables = StagedTables(spark, "genre-tagging")
+    films = tables.write(_films(cat).where((F.length(F.trim("overview")) > 0) & (F.size("genre_names") > 0))
+                         .select("movie_id", "overview", "genre_names"), "films")
     text = Pipeline(stages=[
         RegexTokenizer(inputCol="overview", outputCol="words", pattern="\\W+", minTokenLength=2),
         StopWordsRemover(inputCol="words", outputCol="terms"),
         HashingTF(inputCol="terms", outputCol="tf", numFeatures=1 << 16),
         IDF(inputCol="tf", outputCol="features", minDocFreq=2),
     ]).fit(films.where(~held_out()))
-    featured = text.transform(films).select("movie_id", "genre_names", "features").cache()
-    train, test = featured.where(~held_out()), featured.where(held_out())
-    genres = [r.genre_name for r in cat.genres.select("genre_name").distinct().collect()]
-    scored = None
-    for genre in genres:
-        labelled = train.withColumn("label", F.array_contains("genre_names", genre).cast("double"))
-        if labelled.where("label = 1").limit(1).count() == 0:
-            continue
-        model = LogisticRegression(maxIter=25, regParam=0.01).fit(labelled)
-        part = model.transform(test).select(
-            "movie_id", F.lit(genre).alias("genre_name"),
-            vector_to_array("probability")[1].alias("p"))
-        scored = part if scored is None else scored.unionByName(part)
-    best = F.max("p").over(Window.partitionBy("movie_id"))
-    picked = scored.withColumn("best", best).where((F.col("p") >= threshold) | (F.col("p") == F.col("best")))
-    result = picked.select("movie_id", "genre_name")
-    featured.unpersist()
+    featured = tables.write(text.transform(films).select("movie_id", "genre_names", "features"), "features")
+    train, scored = featured.where(~held_out()), featured.where(held_out())
+    genres = [r.genre_name for r in train.select(F.explode("genre_names").alias("genre_name")).distinct()
+              .orderBy("genre_name").collect()]
+
+    def learn(genre: str):
+        labelled = train.select("features", F.array_contains("genre_names", genre).cast("double").alias("label"))
+        return LogisticRegression(maxIter=25, regParam=0.01).fit(labelled)
+
+    with ThreadPool(MODELS_AT_ONCE) as pool:
+        models = pool.map(inheritable_thread_target(spark)(learn), genres)
+    for i, model in enumerate(models):
+        model.setProbabilityCol(f"p{i}").setRawPredictionCol("").setPredictionCol("")
+        scored = model.transform(scored).withColumn(f"p{i}", vector_to_array(f"p{i}")[1])
+    chances = F.array(*[F.struct(F.lit(genre).alias("genre_name"), F.col(f"p{i}").alias("p"))
+                        for i, genre in enumerate(genres)]).cast("array<struct<genre_name:string,p:double>>")
+    picked = (scored.select("movie_id", chances.alias("chances"))
+              .withColumn("best", F.array_max(F.transform("chances", lambda c: c["p"])))
+              .select("movie_id", "best", F.inline("chances"))
+              .where((F.col("p") >= threshold) | (F.col("p") == F.col("best"))))
+    result = tables.write(picked.select("movie_id", "genre_name"), "predicted")
+    tables.drop("films")
+    tables.drop("features")
     return result
 
 

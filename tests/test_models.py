@@ -58,6 +58,16 @@ def test_genre_tagging_quality(spark, mid_dir):
     assert 2 * tp / (len(pred) + len(truth)) >= 0.6
 
 
+def test_genre_tagging_on_few_films(spark, movies_of, table_folder):
+    """Each film tells of one of two subjects, and the result is stored rather than predicted anew when read."""
+    subjects = [("spaceship laser planet", [{"id": 1, "name": "Science Fiction"}]), ("wedding kiss romance", [{"id": 2, "name": "Romance"}])]
+    folder = table_folder(movies=movies_of([{"movie_id": i, "overview": subjects[i % 2][0], "genres_raw": json.dumps(subjects[i % 2][1])}
+                                            for i in range(1, 41)]))
+    found = models.genre_from_overview(spark, folder)
+    assert sorted(map(tuple, found.collect())) == [(i, subjects[i % 2][1][0]["name"]) for i in range(5, 41, 5)]
+    assert found.inputFiles() and not any("movies.parquet" in path for path in found.inputFiles())
+
+
 def test_segments_cover_every_film(spark, small_dir):
     rows = models.movie_segments_kmeans(spark, small_dir).collect()
     assert len({r.movie_id for r in rows}) == len(rows) == len(_films(small_dir))
