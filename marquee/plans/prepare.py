@@ -91,17 +91,28 @@ def append_genres_idempotent(spark: SparkSession, folder: str, out: str | None =
 
 
 def _dedupe_one(df: DataFrame, table: str):
-    variants = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
+    """Manifest, kept and quarantined rows of a table.
+
+    Only rows whose id occurs more than once are compared in full; the others pass
+    straight through, so that the long JSON texts are not shuffled to find copies.
+    """
+    counts = df.groupBy("movie_id").agg(F.count("*").alias("input_rows"))
+    repeated = bounded_broadcast(counts.where("input_rows > 1").select(F.col("movie_id").alias("repeated_id")))
+    same_id = F.col("movie_id").eqNullSafe(F.col("repeated_id"))
+    copies = df.join(repeated, same_id, "left_semi")
+    variants = copies.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
+    outcomes = bounded_broadcast(variants.groupBy("movie_id").agg(F.count("*").alias("distinct_rows"))
+                                 .select(F.col("movie_id").alias("repeated_id"), "distinct_rows"))
     manifest = (
-        variants.groupBy("movie_id")
-        .agg(F.sum("_copies").cast("bigint").alias("input_rows"),
-             F.count("*").alias("distinct_rows"))
+        counts.join(outcomes, same_id, "left")
+        .withColumn("distinct_rows", F.coalesce("distinct_rows", F.lit(1).cast("bigint")))
         .select(F.lit(table).alias("table_name"), "movie_id", "input_rows", "distinct_rows",
                 F.when(F.col("distinct_rows") == 1, "kept").otherwise("quarantined").alias("outcome"))
     )
-    kept_ids = manifest.where(F.col("outcome") == "kept").select("movie_id")
-    kept = variants.join(kept_ids, "movie_id", "left_semi").select(*df.columns)
-    quarantined = df.join(kept_ids, "movie_id", "left_anti")
+    differing = outcomes.where("distinct_rows > 1")
+    kept = df.join(repeated, same_id, "left_anti").unionByName(
+        variants.join(differing, same_id, "left_anti").select(*df.columns))
+    quarantined = copies.join(differing, same_id, "left_semi")
     return manifest, kept, quarantined
 
 

@@ -67,6 +67,13 @@ def test_prepared_folder_serves_reports(spark, small_dir, tmp_path):
     assert audits["table_row_counts"] == 2 and audits["null_zero_audit"] == 1
 
 
+def test_dedupe_shuffles_long_texts_of_repeated_ids_only(spark, credits_of, table_folder):
+    folder = table_folder(credits=credits_of([{"movie_id": i} for i in (1, 2, 3, 3)]))
+    manifest, kept, _ = prepare._dedupe_one(read_table(spark, folder, "credits"), "credits")
+    assert sorted(r.movie_id for r in kept.collect()) == [1, 2, 3]
+    assert "cast_raw" not in manifest._jdf.queryExecution().executedPlan().toString()
+
+
 def test_dedupe_writes_kept_rows_and_quarantine(spark, movies_of, credits_of, table_folder, tmp_path):
     movies = movies_of([{"movie_id": 1, "title": "a"}, {"movie_id": 1, "title": "a"},
                         {"movie_id": 2, "title": "b"}, {"movie_id": 2, "title": "B"}])
