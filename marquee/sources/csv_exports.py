@@ -35,6 +35,8 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+RECORDS_PER_FILE = 10_000
+
 
 def load_movies_csv(spark: SparkSession, path: str) -> DataFrame:
     """The catalogue export with its fixed 20-column schema, in file order."""
@@ -50,9 +52,10 @@ def write_csv_export(df: DataFrame, path: str) -> None:
     """Write rows in the export layout: header, doubled-quote escaping.
 
     Nulls are written as empty unquoted fields and empty strings as "", so
-    the loaders above read back exactly what was written.
+    the loaders above read back exactly what was written.  One task loads a
+    whole file, so no file gets more than ``RECORDS_PER_FILE`` records.
     """
-    (df.write.mode("overwrite")
+    (df.write.mode("overwrite").option("maxRecordsPerFile", RECORDS_PER_FILE)
      .option("header", "true").option("quote", '"').option("escape", '"')
      .option("nullValue", "").option("emptyValue", '""')
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")

@@ -33,6 +33,15 @@ def test_csv_round_trip_keeps_every_value(spark, movies_of, tmp_path):
     assert one.overview == TRICKY and one.tagline == "" and one.homepage is None
 
 
+def test_exports_are_cut_into_files_that_load_side_by_side(spark, tmp_path):
+    path = str(tmp_path / "credits.csv")
+    rows = spark.range(0, 25_000, 1, 1).selectExpr("id as movie_id", "'a\\nb' as title", "'[]' as cast_raw", "'[]' as crew_raw")
+    write_csv_export(rows, path)
+    loaded = load_credits_csv(spark, path)
+    assert len(loaded.inputFiles()) == 3
+    assert loaded.distinct().count() == 25_000 and loaded.select("title").distinct().first().title == "a\nb"
+
+
 def test_unquoted_empty_is_null_and_quoted_empty_is_blank(spark, tmp_path):
     path = tmp_path / "credits.csv"
     path.write_text('movie_id,title,cast_raw,crew_raw\n1,,"[]","[]"\n2,"","[{""name"": ""Zoë""}]",[]\n',
