@@ -9,6 +9,7 @@ from decimal import ROUND_HALF_UP, Decimal
 import duckdb
 
 from marquee.functions.text import fold_title
+from marquee.operators import similarity
 from marquee.plans import networks, sketch_reports
 
 
@@ -272,3 +273,15 @@ def test_film_walk_pagerank_small(spark, credits_of, movies_of, table_folder):
 def test_film_walk_pagerank_matches_solve(spark, small_dir):
     got = {r.actor_name: (r.rank, r.films) for r in networks.actor_film_pagerank(spark, small_dir).collect()}
     _assert_ranks_close(got, _walk_pagerank_by_solve(_casts(small_dir)))
+
+
+def test_similar_pairs_verifies_candidates_before_they_are_shuffled(spark, monkeypatch):
+    """Two similar sets held by many items, in several blocks, give every pair once."""
+    monkeypatch.setattr(similarity, "BLOCK_ITEMS", 7)
+    members = {i: [1, 2, 3] if i % 2 else [1, 2, 3, 4] for i in range(40)} | {40: [8, 9]}
+    found = similarity.similar_pairs(spark.createDataFrame(list(members.items()), "id long, members array<int>"), "id", "members", 0.5)
+    assert sorted((r.id_a, r.id_b, r.shared, r.union) for r in found.collect()) == [
+        (a, b, 4 if a % 2 + b % 2 == 0 else 3, 3 if a % 2 and b % 2 else 4) for a in range(40) for b in range(a + 1, 40)]
+    pairs = similarity._similar_set_pairs(spark.createDataFrame([(1, [1, 2]), (2, [1, 3])], "set_id long, members array<int>"), 0.5, 25, 2)
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 1 and pairs.count() == 0
