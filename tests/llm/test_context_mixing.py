@@ -72,3 +72,28 @@ def test_followers_are_summed_over_all_shards(spark):
                                    "shard long, fold array<int>, n_tokens array<long>, token array<int>, word array<long>")
     found = [(r.hits, r.seen) for r in model.corpus_followers(shards).collect()]
     assert found.count((12, 30)) == 2
+
+
+def test_few_bytes_are_moved_per_word(spark):
+    """Made-up texts of random words, so that nearly every pair of words is new."""
+    rng = np.random.default_rng(5)
+    texts = [" ".join(map(str, rng.zipf(1.3, 20000) % 50000)) for _ in range(4)]
+    shards = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "id long, text string, fold int").coalesce(1).mapInArrow(
+        model._shards, "shard long, size long, id array<long>, fold array<int>, n_bytes array<long>, n_tokens array<long>, "
+                       "frequent array<long>, times array<long>, token binary, word binary")
+    dealt = shards.mapInArrow(model._dealt(1, model.Parts([], [])), "shard long, bucket long, word binary, count binary, "
+                              "context binary, follow binary, successor binary, hits binary").drop("shard", "bucket").first()
+    assert sum(map(len, dealt)) < 12 * 80004
+
+
+def test_scores_do_not_depend_on_buckets_or_parts(spark, monkeypatch):
+    words = ["the", "of", *(f"w{i}" for i in range(40))]
+    rng = np.random.default_rng(7)
+    docs = spark.createDataFrame([(i, " ".join(words[k % 42] for k in rng.zipf(1.4, 80)), 0) for i in range(200)], SCHEMA)
+    monkeypatch.setattr(model, "SHARD_BYTES", 4000)
+    scores = lambda: [(r.doc_id, r.n_known, round(r.base_score, 6), round(r.score, 6))
+                      for r in model.score_texts(docs).orderBy("doc_id").collect()]
+    whole = scores()
+    monkeypatch.setattr(model, "BUCKET_SIZE", 5000)
+    monkeypatch.setattr(model, "PART_SIZE", 300)
+    assert scores() == whole
