@@ -4,17 +4,20 @@ The result is exact: texts whose n-gram sets reach the threshold are linked,
 no others are.
 
 1. Texts with the same set form one class, so exact copies cost nothing more.
-2. Each distinct set is cut by hash ranges into more segments than two linked
+2. A set with too many n-grams that no other set has cannot be linked with any.
+   This rules out nearly all texts without near copies, so what follows grows
+   with the near copies and not with chance matches in the whole corpus.
+3. Each remaining set is cut by hash ranges into more segments than two linked
    sets can differ in elements, so two linked sets agree on a whole segment.
    Sets that share one form a block; blocks are small because unrelated texts
    hardly ever agree on a whole segment, even if they share a passage.  Blocks
    that chance matches have made large are taken apart by cutting anew.
-3. Within a block the sets are stored in a prefix tree, rarest n-grams first,
+4. Within a block the sets are stored in a prefix tree, rarest n-grams first,
    which is joined with itself level by level: the overlap of a shared prefix
    is counted once for all sets below it, and a pair of subtrees is dropped
    when the n-grams that remain cannot lift it to the threshold.  Large blocks
    are dealt out as pairs of slices.
-4. Each task returns one edge per set, never the pairs of a group.
+5. Each task returns one edge per set, never the pairs of a group.
 """
 
 from __future__ import annotations
@@ -29,11 +32,13 @@ from pyspark.sql import functions as F
 
 from marquee.llm.words import Words, chunks, mix, shingle_sets
 from marquee.operators.components import component_labels
+from marquee.operators.joins import join_few
 from marquee.session import ship_package
 from marquee.sources.scratch import StagedTables
 from marquee.sources.tables import read_table
 
 SIGNATURES_PER_BUCKET = 1_000_000
+MARKS_PER_BUCKET = 2_000_000
 SHINGLES_PER_SLICE = 500_000
 SETS_PER_SLICE = 10_000
 LEVEL_WORDS = 16
@@ -118,25 +123,87 @@ def _dealt(ids: list[int], sets: list[np.ndarray], percent: int, buckets: int) -
         names=["bucket", "ids", "signatures"])
 
 
-def _deal_texts(size: int, percent: int, buckets: int):
-    """Signatures of all texts.  Of equal sets in a batch only the smallest id is
-    dealt out, so the copies of one text do not pile up."""
+def _looked_up(percent: int) -> int:
+    """How many of 256 shingles are looked up in other sets.
+
+    A set is ruled out by (100 - percent) % of its shingles, so three times as many are enough to look at.
+    """
+    return min(256, 768 * (100 - percent) // 100)
+
+
+def _by_bucket(keys: np.ndarray, buckets: int, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row per bucket with lists of what belongs to its range of the ascending ``keys``."""
+    bucket = ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
+    present, first = np.unique(bucket, return_index=True)
+    edges = pa.array(np.append(first, len(keys)), pa.int32())
+    return pa.RecordBatch.from_arrays(
+        [pa.array(present), *[pa.ListArray.from_arrays(edges, pa.array(c)) for c in columns.values()]],
+        names=["bucket", *columns])
+
+
+def _deal_shingles(size: int, percent: int, buckets: int):
+    """Shingles to look up, by bucket, each with the digest of its set.
+
+    One that several sets of a batch have is dealt once, with 0 for a digest, so common passages do not pile up.
+    Four bytes tell shingles of a bucket apart; two taken for one only keep a set that might have been ruled out.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            smallest, sets = {}, {}
+            sets = {}
             for part in chunks(iter([batch]), "text"):
-                for key, shingles in zip(part.column("id").to_pylist(),
-                                         shingle_sets(Words(part.column("text"), lower=True), size)):
-                    if key is not None and len(shingles):
-                        digest = _digest(shingles)
-                        sets.setdefault(digest, shingles)
-                        smallest[digest] = min(key, smallest.get(digest, key))
-            yield _dealt(list(smallest.values()), list(sets.values()), percent, buckets)
+                for shingles in shingle_sets(Words(part.column("text"), lower=True), size):
+                    sets.setdefault(int(shingles.sum(dtype=np.uint64)),
+                                    shingles[(shingles & np.uint64(255)) < np.uint64(_looked_up(percent))])
+            flat = np.concatenate([np.zeros(0, np.uint64), *sets.values()])
+            owners = np.repeat(np.array(list(sets), np.uint64), [len(s) for s in sets.values()])
+            flat, first, seen = np.unique(flat, return_index=True, return_counts=True)
+            yield _by_bucket(flat, buckets, marks=flat.astype(np.uint32).view(np.int32),
+                             owners=np.where(seen == 1, owners[first], np.uint64(0)).view(np.int64))
     return run
 
 
+def _flat(table: pa.Table, column: str) -> np.ndarray:
+    return np.concatenate([np.asarray(c.flatten()) for c in table.column(column).chunks])
+
+
+def _lone_in_bucket(buckets: int):
+    """How many shingles of a bucket each set has to itself, by range of the sets' digests."""
+    def run(table: pa.Table) -> pa.Table:
+        marks, owners = _flat(table, "marks"), _flat(table, "owners").view(np.uint64)
+        order = np.lexsort((owners, marks))
+        marks, owners = marks[order], owners[order]
+        first = np.flatnonzero(np.concatenate(([True], marks[1:] != marks[:-1])))
+        last = np.append(first[1:], len(marks)) - 1
+        lone = owners[first][owners[first] == owners[last]]
+        sets, count = np.unique(lone[lone != 0], return_counts=True)
+        return pa.Table.from_batches([_by_bucket(sets, buckets, owners=sets.view(np.int64), lone=count.astype(np.int32))])
+    return run
+
+
+def _lone_in_all(table: pa.Table) -> pa.Table:
+    sets, which = np.unique(_flat(table, "owners"), return_inverse=True)
+    return pa.table({"d1": sets, "lone": np.bincount(which, _flat(table, "lone"), len(sets)).astype(np.int64)})
+
+
+def linkable_sets(source: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
+    """The rows of ``classes`` (d1, n_shingles and others) without those that cannot be linked with another.
+
+    Linked sets have ``percent`` % of either set in common, so a set with more than the
+    rest to itself has no link.  ``source`` holds the texts (id, text).
+    """
+    count = classes.agg(F.sum("n_shingles")).first()[0] or 0
+    buckets = max(source.sparkSession.sparkContext.defaultParallelism,
+                  count * _looked_up(percent) // 256 // MARKS_PER_BUCKET + 1)
+    lone = (source.where("id is not null").mapInArrow(
+                _deal_shingles(size, percent, buckets), "bucket int, marks array<int>, owners array<long>")
+            .groupBy("bucket").applyInArrow(_lone_in_bucket(buckets), "bucket int, owners array<long>, lone array<int>")
+            .groupBy("bucket").applyInArrow(_lone_in_all, "d1 long, lone long"))
+    return (classes.join(lone, "d1", "left")
+            .where(100 * F.coalesce("lone", F.lit(0)) <= (100 - percent) * F.col("n_shingles")).drop("lone"))
+
+
 def _deal_sets(step: int, percent: int, buckets: int):
-    """Signatures of sets cut at other places than before and compared within their block only."""
+    """Signatures of sets, cut at other places in each step and compared within their block only."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             salts = mix(np.asarray(batch.column("block")).astype(np.uint64) + np.uint64(step << 48))
@@ -322,25 +389,25 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     classes = tables.write(described.where("id is not null and n_shingles > 0").groupBy("d1", "d2").agg(
         F.min("id").alias("rep"), F.count("*").alias("weight"), F.first("n_shingles").alias("n_shingles")), "classes")
-    shingles = classes.agg(F.sum("n_shingles")).first()[0] or 0
+    firsts = tables.write(linkable_sets(
+        source, classes.select(F.col("rep").alias("id"), "d1", "weight", "n_shingles"), shingle_words, percent), "linkable")
+    sets = tables.write(join_few(source, firsts.select("id", "d1"), "id").select("id", "text", "d1")
+                        .mapInArrow(_sets(shingle_words), "id long, shingles array<long>"), "sets")
+    shingles = firsts.agg(F.sum("n_shingles")).first()[0] or 0
 
-    def linked(signatures, count: int) -> DataFrame:
-        """(id, block) of the sets that share signatures, for ``count`` shingles in all."""
+    def linked(apart: DataFrame, step: int, count: int) -> DataFrame:
+        """(id, block) of the sets that share signatures with another of their block, for ``count`` shingles in all."""
         # about (100 - percent) / (100 + percent) * 5 signatures per shingle
         buckets = max(spark.sparkContext.defaultParallelism,
                       5 * count * (100 - percent) // (100 + percent) // SIGNATURES_PER_BUCKET + 1)
-        labels = component_labels(signatures(buckets).groupBy("bucket").applyInArrow(
-            _shared_signatures, "u long, v long"))
+        labels = component_labels(
+            apart.mapInArrow(_deal_sets(step, percent, buckets), "bucket int, ids array<long>, signatures binary")
+            .groupBy("bucket").applyInArrow(_shared_signatures, "u long, v long"))
         return labels.select(F.col("node").alias("id"), F.col("component").alias("block")).unionByName(
             labels.select(F.col("component").alias("id"), F.col("component").alias("block")).distinct())
 
-    dealt_schema = "bucket int, ids array<long>, signatures binary"
-    firsts = classes.select(F.col("rep").alias("id"), "d1", "weight", "n_shingles")
     members = tables.write(firsts.join(linked(
-        lambda buckets: source.mapInArrow(_deal_texts(shingle_words, percent, buckets), dealt_schema), shingles),
-        "id"), "members-0")
-    sets = tables.write(source.join(members.select("id", "d1"), "id").select("id", "text", "d1")
-                        .mapInArrow(_sets(shingle_words), "id long, shingles array<long>"), "sets")
+        sets.select("id", F.lit(0).cast("long").alias("block"), "shingles"), 0, shingles), "id"), "members-0")
     # A long chain of chance matches can join many unrelated sets into one block.  Linked sets share a
     # segment wherever the cuts lie, so new cuts take such a block apart and keep what belongs together.
     step, before = 0, None
@@ -352,9 +419,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             break
         step, before = step + 1, heavy
         apart = sets.join(members.join(large, "block").select("id", "block"), "id").select("id", "block", "shingles")
-        again = linked(lambda buckets: apart.mapInArrow(_deal_sets(step, percent, buckets), dealt_schema), heavy)
         members = tables.write(members.join(large, "block", "left_anti").unionByName(
-            members.drop("block").join(again, "id")), f"members-{step}")
+            members.drop("block").join(linked(apart, step, heavy), "id")), f"members-{step}")
 
     slices = members.groupBy("block").agg(
         F.greatest(F.sum("n_shingles") / F.lit(SHINGLES_PER_SLICE), F.count("*") / F.lit(SETS_PER_SLICE)).cast("int").alias("last"),
@@ -367,6 +433,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = tables.write(dealt.groupBy("block", "i", "j").applyInArrow(
         _links(percent), "u long, v long, links long"), "links")
     tables.drop("sets")
+    tables.drop("linkable")
     for done in range(step + 1):
         tables.drop(f"members-{done}")
 

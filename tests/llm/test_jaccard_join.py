@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from marquee.llm import jaccard_join
@@ -59,6 +60,20 @@ def test_equals_direct_comparison(spark, monkeypatch, size, percent):
     assert got == direct(rows, size, percent)
 
 
+def test_only_texts_with_shared_shingles_are_compared(spark):
+    """Invented texts that share a passage; only the edited copies can be linked, and only they are cut and compared."""
+    rng = random.Random(5)
+    passage = " ".join(f"p{i}" for i in range(30))
+    texts = [f"{passage} " + " ".join(f"w{rng.randrange(10 ** 6)}" for _ in range(200)) for _ in range(300)]
+    rows = list(enumerate(texts + [texts[7] + " more", texts[7], texts[8]]))
+    source = spark.createDataFrame(rows, "id long, text string").repartition(5)
+    classes = spark.createDataFrame(
+        [(i, int(s.sum(dtype=np.uint64).view(np.int64)), len(s)) for i, s in enumerate(
+            jaccard_join.shingle_sets(jaccard_join.Words(pa.array([t for _, t in rows[:301]]), lower=True), 3))],
+        "id long, d1 long, n_shingles long")
+    assert sorted(r.id for r in jaccard_join.linkable_sets(source, classes, 3, 90).collect()) == [7, 300]
+
+
 def test_tree_join_of_two_sides():
     rng = np.random.default_rng(4)
     base = np.arange(300, dtype=np.uint64)

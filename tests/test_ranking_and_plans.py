@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from marquee.operators.joins import join_few
 from marquee.operators.ranking import _bucket_of, ntile_of, percent_rank_of, positions
 from marquee.plans import advanced, business, exploratory, prepare
 
@@ -104,3 +105,15 @@ def test_genre_reports_on_a_prepared_folder_parse_no_json(spark, small_dir, tmp_
         prepared = report(spark, folder)
         assert "from_json" not in prepared._jdf.queryExecution().toString()
         assert prepared.collect() == report(spark, small_dir).collect()
+
+
+def test_join_to_few_keys_shuffles_few_rows(spark):
+    """The same rows as an ordinary join, repeated and missing keys included, after a filter that most others fail."""
+    large = spark.range(20_000).selectExpr("if(id % 7 = 0, null, id - 100) as id", "id as n").unionByName(
+        spark.range(50).selectExpr("id", "-id as n"))
+    few = spark.range(40, 3000, 37).selectExpr("id", "id % 3 as d").unionByName(spark.range(40, 41).selectExpr("id", "9L as d"))
+    joined = join_few(large, few, "id")
+    assert joined.columns == ["id", "n", "d"]
+    want = sorted(map(tuple, large.join(few, "id").collect()))
+    assert sorted(map(tuple, joined.collect())) == want and want
+    assert join_few(large, few.where("id < 0"), "id").count() == 0
