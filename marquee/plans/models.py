@@ -126,7 +126,7 @@ def genre_from_overview(spark: SparkSession, folder: str, threshold: float = 0.4
 
     def learn(genre: str):
         labelled = train.select("features", F.array_contains("genre_names", genre).cast("double").alias("label"))
-        return LogisticRegression(maxIter=25, regParam=0.01).fit(labelled)
+        return tables.reread(LogisticRegression(maxIter=25, regParam=0.01).fit(labelled))
 
     with ThreadPool(MODELS_AT_ONCE) as pool:
         models = pool.map(inheritable_thread_target(spark)(learn), genres)

@@ -9,6 +9,9 @@ from pathlib import Path
 import duckdb
 import pytest
 
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
+
 from marquee.plans import models
 
 
@@ -68,6 +71,19 @@ def test_genre_tagging_on_few_films(spark, movies_of, table_folder):
     assert found.inputFiles() and not any("movies.parquet" in path for path in found.inputFiles())
 
 
+def test_genre_tagging_after_an_observed_query(spark, movies_of, table_folder):
+    """A session that has observed a query cannot be sent to tasks, so no genre model may hold it."""
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("rows")).collect()
+    assert seen.get == {"rows": 3}
+    subjects = [("spaceship laser planet", "Science Fiction"), ("wedding kiss romance", "Romance")]
+    folder = table_folder(movies=movies_of([{"movie_id": i, "overview": subjects[i % 2][0],
+                                             "genres_raw": json.dumps([{"id": i % 2, "name": subjects[i % 2][1]}])}
+                                            for i in range(1, 41)]))
+    found = models.genre_from_overview(spark, folder).collect()
+    assert sorted(map(tuple, found)) == [(i, subjects[i % 2][1]) for i in range(5, 41, 5)]
+
+
 def test_segments_cover_every_film(spark, small_dir):
     rows = models.movie_segments_kmeans(spark, small_dir).collect()
     assert len({r.movie_id for r in rows}) == len(rows) == len(_films(small_dir))
